@@ -4,40 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def json_text_fields(text: Column, fields: Sequence[str]) -> tuple[Column, dict[str, Column]]:
-    """Parse ``text`` as one JSON object and read ``fields`` as text.
+def _literal_number(text: Column, name: str) -> Column:
+    """The literal text of a numeric field value, or null."""
+    pattern = r'"' + name + r'"\s*:\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
-    Returns ``(ok, values)``.  ``ok`` holds when the text is valid UTF-8 JSON
-    holding one object in which every field is present, not null, and a
-    string, number or boolean.  Unknown fields are ignored.  Numbers and
-    booleans are read as their literal JSON text; string values are kept
-    exactly, without trimming.
+
+def with_json_text_fields(df: DataFrame, text: Column, fields: Sequence[str], ok_col: str = "_json_ok") -> DataFrame:
+    """Parse ``text`` as one JSON object and add ``fields`` as text columns.
+
+    Adds ``ok_col``, true when the text is valid UTF-8 JSON holding one object
+    in which every field is present, not null, and a string, number or
+    boolean; unknown fields are ignored.  Numbers and booleans are read as
+    their literal JSON text; string values are kept exactly, untrimmed.  The
+    parsed value and the per-field kinds are separate columns so that each is
+    computed once per row.
     """
-    utf8 = F.is_valid_utf8(text)
-    variant = F.when(utf8, F.try_parse_json(text))
-    ok = utf8 & variant.isNotNull()
-    values: dict[str, Column] = {}
+    staged = df.withColumn("_json_text", text).withColumn(
+        "_json_value", F.when(F.is_valid_utf8("_json_text"), F.try_parse_json("_json_text"))
+    )
+    staged = staged.select(
+        "*",
+        *[
+            F.schema_of_variant(F.variant_get("_json_value", f"$.{name}", "variant")).alias(f"_json_kind_{name}")
+            for name in fields
+        ],
+    )
+    ok = F.col("_json_value").isNotNull()
     for name in fields:
-        path = f"$.{name}"
-        element = F.variant_get(variant, path, "variant")
-        kind = F.schema_of_variant(element)
-        scalar = (
-            kind.isNotNull()
-            & (kind != "VOID")
-            & ~kind.startswith("OBJECT")
-            & ~kind.startswith("ARRAY")
-        )
+        kind = F.col(f"_json_kind_{name}")
+        scalar = kind.isNotNull() & (kind != "VOID") & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
         ok = ok & F.coalesce(scalar, F.lit(False))
-        literal = F.regexp_extract(
-            text, r'"' + name + r'"\s*:\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)', 1
-        )
-        as_text = F.variant_get(variant, path, "string")
-        values[name] = (
-            F.when(kind.isin("STRING", "BOOLEAN"), as_text)
-            .otherwise(F.coalesce(F.nullif(literal, F.lit("")), as_text))
+    staged = staged.withColumn(ok_col, ok)
+    values = []
+    for name in fields:
+        kind = F.col(f"_json_kind_{name}")
+        as_text = F.variant_get("_json_value", f"$.{name}", "string")
+        value = F.when(kind.isin("STRING", "BOOLEAN"), as_text).otherwise(
+            F.coalesce(_literal_number(F.col("_json_text"), name), as_text)
         )
-    return ok, values
+        values.append(F.when(F.col(ok_col), value).alias(name))
+    internal = ["_json_text", "_json_value", *[f"_json_kind_{n}" for n in fields]]
+    keep = [c for c in df.columns if c not in fields]
+    return staged.select(*keep, ok_col, *values).drop(*[c for c in internal if c in keep])
