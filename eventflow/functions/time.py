@@ -15,7 +15,6 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+
 # Epoch milliseconds: digits only.
 EPOCH_MILLIS_PATTERN = r"^\d{1,18}$"
 
-MILLISECOND = F.expr("INTERVAL 1 MILLISECOND")
 
 
 def truncate_millis(ts: Column) -> Column:
@@ -45,7 +44,7 @@ def format_instant(ts: Column) -> Column:
 
 def stamp_before(end: Column) -> Column:
     """Result timestamp of a window: its end minus one millisecond."""
-    return end - MILLISECOND
+    return end - F.expr("INTERVAL 1 MILLISECOND")
 
 
 def seconds(duration: timedelta | int | float) -> int:

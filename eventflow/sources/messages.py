@@ -18,12 +18,11 @@ from eventflow.functions.time import parse_instant_or_millis
 from eventflow.operators.arrival import arrival_key
 from eventflow.toll.rules import INVALID_JSON
 
-EMPTY_MAP = F.create_map().cast("map<string,string>")
 
 
 def attributes_or_empty() -> Column:
     """The attribute map, with a null map read as empty."""
-    return F.coalesce(F.col("attributes"), EMPTY_MAP)
+    return F.coalesce(F.col("attributes"), F.create_map().cast("map<string,string>"))
 
 
 def attribute(name: str) -> Column:
