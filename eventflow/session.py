@@ -53,3 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/eventflow/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once into a Parquet table under the checkpoint root and read it back.
+
+    Plans that consume one input several times (running scans, self-joins)
+    would otherwise recompute it for each use; the written copy also cuts the
+    lineage, so a lost executor does not replay the upstream work.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
