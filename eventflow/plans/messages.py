@@ -32,6 +32,10 @@ SUBSCRIPTIONS = {
     "exit": rules.EXIT_SUBSCRIPTION,
     "registration": rules.REGISTRATION_SUBSCRIPTION,
 }
+EXIT_DECODE_COLUMNS = ("message_id", "event_time", "id", "exit_time", "license_plate", "error")
+REGISTRATION_DECODE_COLUMNS = (
+    "message_id", "event_time", "id", "registration_time", "license_plate", "expired", "error",
+)
 TIME_ATTRIBUTES = {
     "entry": toll_messages.ENTRY_TIME_ATTRIBUTE,
     "exit": toll_messages.EXIT_TIME_ATTRIBUTE,
@@ -59,13 +63,13 @@ def entry_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exit_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exit messages parsed and validated; every message gives one row."""
-    return toll_messages.exit_decode(messages(spark, tables_dir, "exit")).drop("parse_error", "publish_time")
+    return toll_messages.exit_decode(messages(spark, tables_dir, "exit")).select(*EXIT_DECODE_COLUMNS)
 
 
 def registration_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration updates parsed and validated; every message gives one row."""
-    return toll_messages.registration_decode(messages(spark, tables_dir, "registration")).drop(
-        "parse_error", "publish_time"
+    return toll_messages.registration_decode(messages(spark, tables_dir, "registration")).select(
+        *REGISTRATION_DECODE_COLUMNS
     )
 
 

@@ -77,7 +77,9 @@ def exit_ingest(messages: DataFrame, once: bool = True) -> DataFrame:
 def exit_decode(messages: DataFrame, once: bool = True) -> DataFrame:
     """Every exit message as a typed exit or a dead letter with its reason.
 
-    Columns: message_id, event_time, id, exit_time, license_plate, error.
+    Columns: message_id, event_time, id, exit_time, license_plate, error, then
+    parse_error, publish_time, attributes, payload and the payload's raw id and
+    plate for dead letters.
     """
     parsed = exit_ingest(messages, once).withColumn("_exit_time", parse_instant(F.col("exit_time")))
     exit_time = F.col("_exit_time")
@@ -98,7 +100,8 @@ def exit_decode(messages: DataFrame, once: bool = True) -> DataFrame:
         F.when(ok, F.col("license_plate")).alias("license_plate"),
         F.col("_error").alias("error"),
         F.col("error").alias("parse_error"),
-        "publish_time",
+        "publish_time", "attributes", "payload",
+        F.col("id").alias("payload_id"), F.col("license_plate").alias("payload_license_plate"),
     )
 
 
@@ -106,7 +109,8 @@ def registration_decode(messages: DataFrame, once: bool = True) -> DataFrame:
     """Every registration update as a typed registration or a dead letter.
 
     Non-zero ``expired`` means expired.  Columns: message_id, event_time, id,
-    registration_time, license_plate, expired, error.
+    registration_time, license_plate, expired, error, then parse_error,
+    publish_time, attributes, payload and the payload's raw id and plate.
     """
     msgs = distinct_messages(messages) if once else messages
     parsed = parse_json_messages(msgs, REGISTRATION_PAYLOAD_FIELDS, None)
@@ -137,5 +141,6 @@ def registration_decode(messages: DataFrame, once: bool = True) -> DataFrame:
         F.when(ok, expired != 0).alias("expired"),
         F.col("_error").alias("error"),
         F.col("error").alias("parse_error"),
-        "publish_time",
+        "publish_time", "attributes", "payload",
+        F.col("id").alias("payload_id"), F.col("license_plate").alias("payload_license_plate"),
     )
