@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+# Collected timestamps are converted with the process time zone; pin it.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
