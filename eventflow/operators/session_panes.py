@@ -1,0 +1,161 @@
+"""Accumulating session panes with early results.
+
+Besides the on-time and late panes of the streaming session operator, a
+session that received activity during a micro-batch and is still open when
+the batch ends gets an early (provisional) pane then.  Panes accumulate:
+each restates every activity of its session so far, and a session's on-time
+pane is emitted even when it repeats its last early pane.
+
+Micro-batches are given as a column (for an arrival log, a fixed run of
+arrival positions stands for the trigger interval) together with the
+watermark at the end of each batch.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventflow.functions.time import seconds
+from eventflow.operators.arrival import running_before
+from eventflow.session import materialize
+
+EARLY, ON_TIME, LATE = "early", "on_time", "late"
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def panes(times, marks, batches, batch_marks, gap: int, lateness: int):
+    """Panes of one key's rows in processing order.
+
+    Returns ``(start, end, timing, batch, member_rows)`` per pane.
+    """
+    sessions: list[dict] = []
+    out = []
+
+    def emit(s, timing, batch):
+        out.append((s["start"], s["end"], timing, batch, list(s["members"])))
+        s["changed"] = False
+        if timing != EARLY:
+            s["on_time_done"] = True
+
+    def flush_early(batch, batch_mark):
+        for s in sessions:
+            if s["changed"] and (batch_mark is None or s["end"] > batch_mark):
+                emit(s, EARLY, batch)
+
+    for row, (t, w, b) in enumerate(zip(times, marks, batches)):
+        if row and batches[row - 1] != b:
+            flush_early(batches[row - 1], batch_marks[row - 1])
+        if w is not None:
+            keep = []
+            for s in sessions:
+                if s["end"] <= w and (s["changed"] or not s["on_time_done"]):
+                    emit(s, ON_TIME, b)
+                if s["end"] + lateness > w:
+                    keep.append(s)
+            sessions = keep
+            if w >= t + gap + lateness:
+                continue
+        hit = [s for s in sessions if s["start"] < t + gap and t < s["end"]]
+        merged = {
+            "start": min([t] + [s["start"] for s in hit]),
+            "end": max([t + gap] + [s["end"] for s in hit]),
+            "members": [m for s in hit for m in s["members"]] + [row],
+            "changed": True,
+            "on_time_done": any(s["on_time_done"] for s in hit),
+        }
+        sessions = [s for s in sessions if all(s is not h for h in hit)] + [merged]
+        if w is not None and merged["end"] <= w:
+            emit(merged, LATE, b)
+    if len(times):
+        flush_early(batches[-1], batch_marks[-1])
+    for s in sessions:
+        if s["changed"] or not s["on_time_done"]:
+            emit(s, ON_TIME, batches[-1] if len(batches) else 0)
+    return out
+
+
+def replay_session_panes(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    value_col: str,
+    watermark_col: str,
+    batch_col: str,
+    batch_mark_col: str,
+    order: Sequence[str],
+    blocks: Sequence[Column],
+    gap: timedelta | int,
+    lateness: timedelta | int,
+) -> DataFrame:
+    """One row per pane: keys, session_start, session_end, timing, batch, activities.
+
+    Activities are the pane's values sorted by time, ties by value.
+    """
+    keys = list(keys)
+    gap_us = seconds(gap) * 1_000_000
+    late_us = seconds(lateness) * 1_000_000
+    rows = df.select(
+        *keys, *order, F.unix_micros(F.col(time_col)).alias("_t"), F.unix_micros(F.col(watermark_col)).alias("_w"),
+        F.col(batch_col).alias("_batch"), F.unix_micros(F.col(batch_mark_col)).alias("_batch_w"),
+        F.col(value_col).alias("_value"),
+    )
+    rows = materialize(rows, "session-panes-input")
+    rows = running_before(rows, "_t", "_prev_max", "max", keys, order, blocks)
+    cut = F.col("_prev_max").isNull() | (
+        F.col("_w").isNotNull() & (F.col("_prev_max") + F.lit(gap_us + late_us) <= F.col("_w"))
+    )
+    rows = running_before(rows.withColumn("_cut", cut.cast("int")), "_cut", "_segment", "sum", keys, order, blocks,
+                          inclusive=True)
+    group_cols = [*keys, "_segment"]
+    sort_cols = [*group_cols, *order]
+    key_fields = [rows.schema[k] for k in keys]
+    schema = T.StructType(key_fields + [
+        T.StructField("_start_us", T.LongType()), T.StructField("_end_us", T.LongType()),
+        T.StructField("timing", T.StringType()), T.StructField("batch", T.LongType()),
+        T.StructField("activities", T.ArrayType(T.StringType())),
+    ])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(sort_cols, kind="stable").reset_index(drop=True)
+        n = len(pdf)
+        changed = np.zeros(n, dtype=bool)
+        if n:
+            changed[0] = True
+            for col in group_cols:
+                values = pdf[col].to_numpy()
+                changed[1:] |= values[1:] != values[:-1]
+        bounds = list(np.flatnonzero(changed)) + [n]
+        times = pdf["_t"].to_numpy(dtype="int64")
+        marks = pdf["_w"].to_numpy(dtype="float64")
+        batches = pdf["_batch"].to_numpy(dtype="int64")
+        batch_marks = pdf["_batch_w"].to_numpy(dtype="float64")
+        values = pdf["_value"].tolist()
+        records = []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            wm = [None if np.isnan(w) else int(w) for w in marks[lo:hi]]
+            bm = [None if np.isnan(w) else int(w) for w in batch_marks[lo:hi]]
+            key_values = [pdf.at[lo, k] for k in keys]
+            for start, end, timing, batch, members in panes(
+                times[lo:hi].tolist(), wm, batches[lo:hi].tolist(), bm, gap_us, late_us
+            ):
+                items = sorted((int(times[lo + m]), values[lo + m]) for m in members)
+                records.append([*key_values, start, end, timing, int(batch), [v for _, v in items]])
+        return pd.DataFrame(records, columns=[f.name for f in schema.fields])
+
+    buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1) * 4
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*group_cols), F.lit(buckets)))
+    out = materialize(bucketed.groupBy("_bucket").applyInPandas(run, schema), "session-panes-output")
+    return out.select(
+        *keys, F.timestamp_micros("_start_us").alias("session_start"), F.timestamp_micros("_end_us").alias("session_end"),
+        "timing", "batch", "activities",
+    )

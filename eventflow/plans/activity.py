@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.arrival import ARRIVAL_ORDER, arrival_blocks, running_max_before, with_arrival_order
@@ -78,3 +78,30 @@ def sessions_late_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest emission of every final session: all its kept activities."""
     members = streamed_members(spark, tables_dir, LATENESS)
     return members.groupBy("user", "session_start", "session_end").agg(_sorted_activities())
+
+
+EARLY_LATENESS = timedelta(minutes=10)
+EARLY_BATCH_ROWS = 1_000
+
+
+def sessions_early_results(spark: SparkSession, tables_dir: str, batch_rows: int = EARLY_BATCH_ROWS) -> DataFrame:
+    """Accumulating session panes: early after each micro-batch with new activity, then on time and late.
+
+    A micro-batch is a run of ``batch_rows`` arrivals, standing for the
+    trigger interval; lateness is 10 minutes.  One row per pane with the
+    session's bounds at that moment and all its activities so far.
+    """
+    from eventflow.operators.arrival import ARRIVAL_ROW
+    from eventflow.operators.session_panes import replay_session_panes
+
+    ordered = with_arrival_order(activities(spark, tables_dir))
+    marked = running_max_before(ordered, "event_time", "watermark")
+    batched = marked.withColumn("micro_batch", F.floor(F.col(ARRIVAL_ROW) / F.lit(batch_rows)).cast("bigint"))
+    batch_marks = batched.groupBy("_arrival_file", "micro_batch").agg(F.max("event_time").alias("_batch_max"))
+    upto = Window.orderBy("_arrival_file", "micro_batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    batch_marks = batch_marks.withColumn("batch_watermark", F.max("_batch_max").over(upto)).drop("_batch_max")
+    with_marks = batched.join(batch_marks, ["_arrival_file", "micro_batch"])
+    return replay_session_panes(
+        with_marks, ["user"], "event_time", "activity", "watermark", "micro_batch", "batch_watermark",
+        list(ARRIVAL_ORDER), arrival_blocks(), GAP, EARLY_LATENESS,
+    )
