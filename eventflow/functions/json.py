@@ -48,6 +48,9 @@ def with_json_text_fields(df: DataFrame, text: Column, fields: Sequence[str], ok
             F.coalesce(_literal_number(F.col("_json_text"), name), as_text)
         )
         values.append(F.when(F.col(ok_col), value).alias(name))
-    internal = ["_json_text", "_json_value", *[f"_json_kind_{n}" for n in fields]]
     keep = [c for c in df.columns if c not in fields]
-    return staged.select(*keep, ok_col, *values).drop(*[c for c in internal if c in keep])
+    # The results leave through a one-row generator: a later filter on them
+    # (say, "parsed rows only") cannot be pushed below it, so the optimizer
+    # does not copy the whole parse into the filter and run it twice per row.
+    parsed = F.inline(F.array(F.struct(F.col(ok_col).alias(ok_col), *values)))
+    return staged.select(*keep, parsed)

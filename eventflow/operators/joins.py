@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import seconds
 from eventflow.operators.sessions import DEFAULT_CHUNK, assign_sessions
+from eventflow.session import materialize
 
 LEFT, RIGHT = "left", "right"
 
@@ -39,6 +40,8 @@ def session_join(
     clash outside ``keys``.
     """
     keys = list(keys)
+    left_cols = [c for c in left.columns if c not in keys]
+    right_cols = [c for c in right.columns if c not in keys]
     tagged = (
         left.withColumn("_side", F.lit(LEFT)).withColumn("_time", F.col(left_time))
         .unionByName(
@@ -46,18 +49,20 @@ def session_join(
             allowMissingColumns=True,
         )
     )
-    sessions = assign_sessions(tagged, keys, "_time", gap, chunk)
-    session = Window.partitionBy(*keys, "session_start")
+    # The sessionized events feed three branches (left rows, right rows and
+    # session bounds); writing them once avoids sessionizing three times.
+    sessions = materialize(assign_sessions(tagged, keys, "_time", gap, chunk), "session-join")
     gap_expr = F.expr(f"INTERVAL {seconds(gap)} SECONDS")
-    sessions = sessions.withColumn("session_end", F.max("_time").over(session) + gap_expr).withColumn(
-        "_rights", F.count(F.when(F.col("_side") == RIGHT, 1)).over(session)
+    bounds = sessions.groupBy(*keys, "session_start").agg(
+        (F.max("_time") + gap_expr).alias("session_end"),
+        F.count(F.when(F.col("_side") == RIGHT, 1)).alias("_rights"),
     )
-    left_cols = [c for c in left.columns if c not in keys]
-    right_cols = [c for c in right.columns if c not in keys]
-    lefts = sessions.where(F.col("_side") == LEFT).select(*keys, "session_start", "session_end", "_rights", *left_cols)
+    lefts = sessions.where(F.col("_side") == LEFT).select(*keys, "session_start", *left_cols)
     rights = sessions.where(F.col("_side") == RIGHT).select(*keys, "session_start", *right_cols)
-    pairs = lefts.where(F.col("_rights") > 0).drop("_rights").join(rights, [*keys, "session_start"])
-    unmatched = lefts.where(F.col("_rights") == 0).drop("_rights")
+    pairs = lefts.join(rights, [*keys, "session_start"]).join(
+        bounds.where(F.col("_rights") > 0).drop("_rights"), [*keys, "session_start"]
+    )
+    unmatched = lefts.join(bounds.where(F.col("_rights") == 0).drop("_rights"), [*keys, "session_start"])
     return pairs, unmatched
 
 
