@@ -99,3 +99,15 @@ def test_sample_schema_round_trips_through_messages(spark, small):
     back = samples.json_roundtrip(spark, small)
     assert back.schema == TYPED_SAMPLE
     assert back.exceptAll(samples.table_scan(spark, small)).count() == 0
+
+
+def test_streaming_booth_stats_do_not_depend_on_batching(spark, small):
+    from eventflow.streaming.booth_stats import read_booth_stats, start_booth_stats
+
+    source = _split_messages(f"{small}/entry_messages.parquet", 4)
+    root = tempfile.mkdtemp(prefix="booth-stats-")
+    start_booth_stats(spark, source, root, max_files_per_trigger=1).awaitTermination()
+    streamed = read_booth_stats(spark, root)
+    batch = message_plans.stream_booth_stats(spark, small)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
