@@ -6,6 +6,8 @@ scans, SQL sources, catalog write dispositions, JSON messages and files.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ from eventflow.sinks.files import write_json_files
 from eventflow.sinks.messages import to_messages
 from eventflow.sources import messages as message_sources
 from eventflow.sources.tables import (
+    day_range,
     read_table,
-    restrict_day,
-    restrict_partition,
     scan_table,
     sql_source as typed_sql_source,
 )
@@ -67,12 +68,12 @@ def sql_source(spark: SparkSession, tables_dir: str, query: str = SQL_SOURCE_SQL
 
 def table_scan_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-04") -> DataFrame:
     """Entry rows of one UTC day; the range is pushed into the Parquet scan."""
-    return restrict_day(scan_table(spark, tables_dir, "booth_entries"), "entry_time", day)
+    return scan_table(spark, tables_dir, "booth_entries", where=day_range("entry_time", day))
 
 
 def table_scan_partition(spark: SparkSession, tables_dir: str, day: str = "2026-03-05") -> DataFrame:
     """One load-date partition of the registry snapshot."""
-    return restrict_partition(scan_table(spark, tables_dir, "vehicle_registrations"), day)
+    return scan_table(spark, tables_dir, "vehicle_registrations", where=F.col("partition_date") == F.lit(date.fromisoformat(day)))
 
 
 # --- catalog write dispositions -------------------------------------------------------

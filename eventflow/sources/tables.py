@@ -51,13 +51,14 @@ def scan(
     path: str,
     schema: T.StructType,
     required: Sequence[str] = (),
-    where: str | None = None,
+    where: str | Column | None = None,
     fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read ``path`` as typed rows of ``schema``.
 
-    ``where`` is a SQL predicate (rows where it is false or unknown are left
-    out; none means every row).  ``fields`` names the columns to read; the
+    ``where`` is a SQL predicate, as text or a Column (rows where it is false
+    or unknown are left out; none means every row).  It is applied before the
+    required-field check, so only the rows read are checked.  ``fields`` names the columns to read; the
     other optional columns come back null, and omitting a required column is
     an error.  Null required values fail the job.
     """
@@ -72,8 +73,8 @@ def scan(
     else:
         read_schema = schema
     df = spark.read.schema(read_schema).parquet(path)
-    if where:
-        df = df.where(F.expr(where))
+    if where is not None:
+        df = df.where(F.expr(where) if isinstance(where, str) else where)
     df = df.select(
         *[
             F.col(f.name) if f.name in read_schema.fieldNames() else F.lit(None).cast(f.dataType).alias(f.name)
@@ -87,7 +88,7 @@ def scan_table(
     spark: SparkSession,
     tables_dir: str,
     name: str,
-    where: str | None = None,
+    where: str | Column | None = None,
     fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """:func:`scan` of a known table with its declared schema and required fields."""

@@ -111,3 +111,18 @@ def test_streaming_booth_stats_do_not_depend_on_batching(spark, small):
     batch = message_plans.stream_booth_stats(spark, small)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_day_scan_checks_only_the_rows_it_reads(spark):
+    from eventflow.plans import samples
+    from eventflow.schemas import ENTRY_RECORD
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    good = ("P1", dt.datetime(2026, 3, 4, 10), "ABC 1", None, None, None, "1", "0", None, None)
+    bad = (None, dt.datetime(2026, 3, 5, 10), "ABC 2", None, None, None, "1", "0", None, None)
+    # Made-up rows: the second day holds a row whose required booth id is missing.
+    frame = spark.createDataFrame([good, bad], ENTRY_RECORD).withColumn("toll", F.lit(2).cast("decimal(38,9)"))
+    frame.coalesce(1).write.parquet(f"{folder}/booth_entries.parquet")
+    assert samples.table_scan_day(spark, folder, "2026-03-04").count() == 1
+    with pytest.raises(Exception, match="required field 'id' is null"):
+        samples.table_scan_day(spark, folder, "2026-03-05").collect()
