@@ -227,7 +227,7 @@ def timed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_booth_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def booth_stats_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per booth and 10-minute window: on-time figures and merged late corrections."""
     kept = timed_entries(spark, tables_dir).where(F.col("timing") != lateness.DROPPED)
     return kept.groupBy("id", "window", "timing").agg(*[e.alias(n) for n, e in stats.booth_stats_measures().items()]).select(
@@ -236,7 +236,7 @@ def stream_booth_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def booth_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corrected_booth_stats_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrected totals per booth and 10-minute window over on-time and late entries."""
     kept = timed_entries(spark, tables_dir).where(F.col("timing") != lateness.DROPPED)
     return kept.groupBy("id", "window").agg(*[e.alias(n) for n, e in stats.booth_stats_measures().items()]).select(
@@ -272,6 +272,6 @@ def registrations_with_updates(
     )
 
 
-def history_with_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_and_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry snapshot of the day before 2026-03-03 plus all valid updates."""
     return registrations_with_updates(spark, tables_dir, "2026-03-03")

@@ -1,4 +1,4 @@
-"""Plain-Python, row-at-a-time readings of the rules, used as brute-force references."""
+"""Plain-Python, row-at-a-time readings of the rules, used as brute-force expectations."""
 
 from __future__ import annotations
 

@@ -108,7 +108,7 @@ def test_streaming_booth_stats_do_not_depend_on_batching(spark, small):
     root = tempfile.mkdtemp(prefix="booth-stats-")
     start_booth_stats(spark, source, root, max_files_per_trigger=1).awaitTermination()
     streamed = read_booth_stats(spark, root)
-    batch = message_plans.stream_booth_stats(spark, small)
+    batch = message_plans.booth_stats_at_arrival(spark, small)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
 
