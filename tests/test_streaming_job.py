@@ -1,0 +1,29 @@
+"""The continuous toll job writes what the exact per-output plans compute."""
+
+from __future__ import annotations
+
+import tempfile
+
+from eventflow.plans import messages, toll_streams
+from eventflow.streaming.archive import read_archive
+from eventflow.streaming.job import run_toll_streaming_job
+
+
+def _same(a, b):
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
+
+
+def test_streaming_job_outputs(spark, small):
+    root = tempfile.mkdtemp(prefix="toll-streaming-")
+    written = run_toll_streaming_job(spark, small, root)
+    def read(name):
+        return spark.read.parquet(written[name])
+
+    _same(read("vehicle_times"), toll_streams.stream_vehicle_times(spark, small))
+    _same(read("missing_exit_counts"), toll_streams.stream_missing_exit_counts(spark, small))
+    _same(read("expired_alerts"), toll_streams.stream_expired_alerts(spark, small))
+    _same(read("registration_diagnostic_counts"), toll_streams.stream_registration_diagnostic_counts(spark, small))
+    _same(read("io_diagnostic_counts"), toll_streams.stream_io_diagnostics(spark, small))
+    _same(read("booth_stats"), messages.booth_stats_at_arrival(spark, small))
+    assert read_archive(spark, written["dead_letters"]).count() > 0
