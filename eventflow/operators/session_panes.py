@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.time import seconds
-from eventflow.operators.arrival import running_before
+from eventflow.operators.session_state import segment
 from eventflow.session import materialize
 
 EARLY, ON_TIME, LATE = "early", "on_time", "late"
@@ -97,7 +97,7 @@ def replay_session_panes(
     gap: timedelta | int,
     lateness: timedelta | int,
 ) -> DataFrame:
-    """One row per pane: keys, session_start, session_end, timing, batch, activities.
+    """One row per pane: keys, session_start, session_end, timing, activities.
 
     Activities are the pane's values sorted by time, ties by value.
     """
@@ -110,12 +110,7 @@ def replay_session_panes(
         F.col(value_col).alias("_value"),
     )
     rows = materialize(rows, "session-panes-input")
-    rows = running_before(rows, "_t", "_prev_max", "max", keys, order, blocks)
-    cut = F.col("_prev_max").isNull() | (
-        F.col("_w").isNotNull() & (F.col("_prev_max") + F.lit(gap_us + late_us) <= F.col("_w"))
-    )
-    rows = running_before(rows.withColumn("_cut", cut.cast("int")), "_cut", "_segment", "sum", keys, order, blocks,
-                          inclusive=True)
+    rows = materialize(segment(rows, keys, order, blocks, gap_us, late_us), "session-panes-segments")
     group_cols = [*keys, "_segment"]
     sort_cols = [*group_cols, *order]
     key_fields = [rows.schema[k] for k in keys]
@@ -157,5 +152,5 @@ def replay_session_panes(
     out = materialize(bucketed.groupBy("_bucket").applyInPandas(run, schema), "session-panes-output")
     return out.select(
         *keys, F.timestamp_micros("_start_us").alias("session_start"), F.timestamp_micros("_end_us").alias("session_end"),
-        "timing", "batch", "activities",
+        "timing", "activities",
     )
