@@ -34,3 +34,25 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """
     stream = file_stream(spark, path, MESSAGE, max_files_per_trigger)
     return stream.withWatermark("publish_time", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["message_id"])
+
+
+def dedup_by_id_attribute(messages: DataFrame, name: str = "id", horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """Drop republished copies of streamed messages sharing the id attribute.
+
+    Copies arrive within ``horizon`` of publish time of the first; ids are
+    remembered that long.  Messages without the attribute are kept once per
+    message id.
+    """
+    from pyspark.sql import functions as F
+
+    from eventflow.sources.messages import attribute
+
+    key = F.coalesce(
+        F.concat(F.lit("a:"), attribute(name)), F.concat(F.lit("m:"), F.col("message_id").cast("string"))
+    )
+    return (
+        messages.withColumn("_dedup_key", key)
+        .withWatermark("publish_time", horizon)
+        .dropDuplicatesWithinWatermark(["_dedup_key"])
+        .drop("_dedup_key")
+    )

@@ -1,0 +1,55 @@
+"""Event-time windows with Spark's own streaming watermark.
+
+These are the native forms: ``withWatermark`` plus a tumbling ``window`` or a
+``session_window`` in append mode.  Each window is emitted once, when the
+watermark (the greatest event time of earlier micro-batches minus the delay)
+passes its end, and rows for windows already closed are dropped silently.
+Spark's session windows merge rows exactly one gap apart, so the gap is
+shortened by one microsecond and the microsecond is added back to the end.
+
+Spark's watermark moves between micro-batches, not between rows, and a
+window is evicted at the end of the batch in which the watermark passes its
+end, so rows of that window arriving in that same batch still count.  Open
+windows are emitted only as the watermark moves; to close the last ones, send
+a heartbeat row far ahead and remove it after the sink.  Where a
+result must follow each row's own watermark exactly (a window ending at the
+watermark is closed), use the replays in ``operators.late`` and
+``operators.session_state``.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventflow.functions.text import tokens
+from eventflow.functions.time import seconds, stamp_before
+
+
+def word_counts_on_time(lines: DataFrame, size: timedelta = timedelta(minutes=1), delay: str = "0 seconds") -> DataFrame:
+    """Append-mode word counts per tumbling window of ``event_time``."""
+    words = lines.withWatermark("event_time", delay).select(
+        "event_time", F.explode(tokens(F.col("line"))).alias("word")
+    )
+    return (
+        words.groupBy(F.window("event_time", f"{seconds(size)} seconds").alias("window"), "word")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(stamp_before(F.col("window.end")).alias("created_at"), "word", "count")
+    )
+
+
+def sessions_on_time(activities: DataFrame, gap: timedelta = timedelta(minutes=10), delay: str = "0 seconds") -> DataFrame:
+    """Append-mode gap sessions per user; rows exactly one gap apart start a new session."""
+    gap_us = seconds(gap) * 1_000_000 - 1
+    sessions = activities.withWatermark("event_time", delay).groupBy(
+        "user", F.session_window("event_time", f"{gap_us} microseconds").alias("session")
+    )
+    items = F.array_sort(F.collect_list(F.struct(F.col("event_time").alias("t"), F.col("activity").alias("a"))))
+    return sessions.agg(items.alias("_items")).select(
+        "user",
+        F.col("session.start").alias("session_start"),
+        (F.col("session.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+        F.transform("_items", lambda x: x["a"]).alias("activities"),
+    )

@@ -1,0 +1,82 @@
+"""Spark's own watermark and windows, fed one file per micro-batch."""
+
+from __future__ import annotations
+
+import datetime as dt
+import tempfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from eventflow.schemas import ACTIVITY, MESSAGE, TEXT_LINE
+from eventflow.streaming.sources import dedup_by_id_attribute, file_stream
+from eventflow.streaming.windows import sessions_on_time, word_counts_on_time
+
+D = dt.datetime(2014, 9, 10)
+
+
+def _files(rows_per_file, schema):
+    folder = tempfile.mkdtemp(prefix="stream-files-")
+    for i, rows in enumerate(rows_per_file):
+        table = pa.Table.from_pylist(rows, schema=schema)
+        pq.write_table(table, f"{folder}/part-{i:03d}.parquet")
+    return folder
+
+
+def _run(spark, df, name):
+    query = (
+        df.writeStream.format("memory").queryName(name).outputMode("append")
+        .option("checkpointLocation", tempfile.mkdtemp(prefix="cp-")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.table(name)
+
+
+HEARTBEAT = "heartbeat"
+
+
+def test_tumbling_windows_emit_each_window_once(spark):
+    schema = pa.schema([("event_time", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+
+    def at(s):
+        return D + dt.timedelta(seconds=s)
+
+    files = [[{"event_time": at(0), "line": "foo bar"}], [{"event_time": at(30), "line": "baz baz"}],
+             [{"event_time": at(60), "line": "foo bar"}], [{"event_time": at(90), "line": "bar foo"}],
+             # A heartbeat far ahead moves the watermark past every window; its own row is removed.
+             [{"event_time": at(3600), "line": HEARTBEAT}]]
+    stream = file_stream(spark, _files(files, schema), TEXT_LINE, max_files_per_trigger=1)
+    rows = _run(spark, word_counts_on_time(stream), "words_on_time").where(f"word <> '{HEARTBEAT}'").collect()
+    end = D + dt.timedelta(seconds=59, milliseconds=999)
+    got = sorted((r["created_at"], r["word"], r["count"]) for r in rows)
+    assert got == [
+        (end, "bar", 1), (end, "baz", 2), (end, "foo", 1),
+        (end + dt.timedelta(minutes=1), "bar", 2), (end + dt.timedelta(minutes=1), "foo", 2),
+    ]
+
+
+def test_sessions_split_at_an_exact_gap(spark):
+    schema = pa.schema([("event_time", pa.timestamp("us", tz="UTC")), ("user", pa.string()), ("activity", pa.string())])
+
+    def at(m):
+        return D + dt.timedelta(minutes=m)
+
+    rows = [(0, "open"), (1.5, "show"), (3, "cart"), (13, "checkout"), (13 + 1 / 6, "close")]
+    files = [[{"event_time": at(m), "user": "joe", "activity": a}] for m, a in rows]
+    files.append([{"event_time": at(600), "user": HEARTBEAT, "activity": HEARTBEAT}])
+    stream = file_stream(spark, _files(files, schema), ACTIVITY, max_files_per_trigger=1)
+    out = _run(spark, sessions_on_time(stream), "sessions_native").where(f"user <> '{HEARTBEAT}'")
+    got = sorted((r["session_start"], r["session_end"], r["activities"]) for r in out.collect())
+    assert got == [(at(0), at(13), ["open", "show", "cart"]), (at(13), at(23 + 1 / 6), ["checkout", "close"])]
+
+
+def test_streamed_dedup_keeps_one_message_per_publisher_id(spark):
+    schema = pa.schema([("message_id", pa.int64()), ("publish_time", pa.timestamp("us", tz="UTC")),
+                        ("attributes", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())])
+    # Made-up messages: one publication sent ten times under new message ids, plus one without an id.
+    copies = [{"message_id": i, "publish_time": D + dt.timedelta(seconds=i), "attributes": [("id", "p-1")],
+               "payload": b"{}"} for i in range(10)]
+    plain = [{"message_id": 99, "publish_time": D, "attributes": [], "payload": b"{}"}]
+    stream = file_stream(spark, _files([copies[:5], copies[5:] + plain], schema), MESSAGE, max_files_per_trigger=1)
+    got = sorted(r["message_id"] for r in _run(spark, dedup_by_id_attribute(stream), "dedup_stream").collect())
+    assert got == [0, 99]
