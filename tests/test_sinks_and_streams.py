@@ -126,3 +126,13 @@ def test_day_scan_checks_only_the_rows_it_reads(spark):
     assert samples.table_scan_day(spark, folder, "2026-03-04").count() == 1
     with pytest.raises(Exception, match="required field 'id' is null"):
         samples.table_scan_day(spark, folder, "2026-03-05").collect()
+
+
+def test_published_decimals_keep_nine_plain_digits(spark):
+    from eventflow.sinks.messages import json_payload
+
+    df = spark.createDataFrame([("a",), ("b",)], "s string").select(
+        "s", F.expr("CAST(CASE s WHEN 'a' THEN 0 ELSE 0.0000001 END AS DECIMAL(38,9))").alias("toll")
+    )
+    texts = sorted(r[0] for r in df.select(json_payload(df).cast("string")).collect())
+    assert texts == ['{"s":"a","toll":0.000000000}', '{"s":"b","toll":0.000000100}']
