@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,10 +18,13 @@ D = dt.datetime(2014, 9, 10)
 
 
 def _files(rows_per_file, schema):
+    """One file per micro-batch; the file source takes new files in modification-time order."""
     folder = tempfile.mkdtemp(prefix="stream-files-")
+    start = time.time() - 3600
     for i, rows in enumerate(rows_per_file):
-        table = pa.Table.from_pylist(rows, schema=schema)
-        pq.write_table(table, f"{folder}/part-{i:03d}.parquet")
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (start + i, start + i))
     return folder
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,8 +66,11 @@ def _split_messages(source: str, parts: int) -> str:
     table = pq.read_table(source)
     folder = tempfile.mkdtemp(prefix="message-files-")
     step = (table.num_rows + parts - 1) // parts
+    start = time.time() - 3600
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), f"{folder}/part-{i:03d}.parquet")
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (start + i, start + i))
     return folder
 
 
