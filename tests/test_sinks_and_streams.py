@@ -140,3 +140,12 @@ def test_published_decimals_keep_nine_plain_digits(spark):
     )
     texts = sorted(r[0] for r in df.select(json_payload(df).cast("string")).collect())
     assert texts == ['{"s":"a","toll":0.000000000}', '{"s":"b","toll":0.000000100}']
+
+
+def test_every_shard_exists_even_with_fewer_rows(spark):
+    folder = tempfile.mkdtemp(prefix="json-few-")
+    rows = spark.createDataFrame([("P1", "A 1"), ("P2", "A 2")], "id string, license_plate string")
+    names = write_json_files(rows, folder, prefix="exits", suffix=".jsonl", shards=4)
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == names
+    assert names[-1] == "exits-00003-of-00004.jsonl"
+    assert spark.read.schema(rows.schema).json(folder).count() == 2
