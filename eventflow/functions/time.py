@@ -66,9 +66,3 @@ def tumbling_window(ts: Column, size: timedelta | int) -> Column:
     watermark link they need for append mode.
     """
     return F.window(ts, interval(size))
-
-
-def bucket_start(ts: Column, size: timedelta | int) -> Column:
-    """Start of the epoch-aligned bucket of ``size`` holding ``ts`` (batch use)."""
-    micros = seconds(size) * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros)).cast("bigint") * F.lit(micros))

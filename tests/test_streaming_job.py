@@ -26,4 +26,12 @@ def test_streaming_job_outputs(spark, small):
     _same(read("registration_diagnostic_counts"), toll_streams.stream_registration_diagnostic_counts(spark, small))
     _same(read("io_diagnostic_counts"), toll_streams.stream_io_diagnostics(spark, small))
     _same(read("booth_stats"), messages.booth_stats_at_arrival(spark, small))
+    _same(read("reject_counts"), messages.reject_counts(spark, small))
     assert read_archive(spark, written["dead_letters"]).count() > 0
+
+
+def test_streaming_forms_equal_their_batch_forms(spark, small):
+    from eventflow.plans import streams
+
+    _same(streams.booth_stats_upsert(spark, small), messages.corrected_booth_stats_at_arrival(spark, small))
+    _same(streams.history_with_updates(spark, small), messages.snapshot_and_updates(spark, small))
