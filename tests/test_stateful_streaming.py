@@ -1,0 +1,51 @@
+"""Stateful streaming vehicle times against the exact replay."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+import time
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from eventflow.plans import toll_streams
+from eventflow.streaming.vehicle_sessions import read_vehicle_times, start_vehicle_sessions
+
+
+def _stage(df, folder, parts=4):
+    """Write rows in publish order as files the stream takes one per micro-batch."""
+    whole = f"{folder}_whole"
+    df.orderBy("publish_time", "message_id").coalesce(1).write.parquet(whole)
+    table = pq.read_table(whole)
+    table = table.cast(pa.schema([
+        pa.field(f.name, pa.timestamp("us", tz="UTC")) if pa.types.is_timestamp(f.type) else f for f in table.schema
+    ]))
+    os.makedirs(folder)
+    step, start = (table.num_rows + parts - 1) // parts, time.time() - 3600
+    for i in range(parts):
+        path = f"{folder}/part-{i}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (start + i, start + i))
+    return folder
+
+
+def test_closed_sessions_equal_the_replay(spark, small):
+    root = tempfile.mkdtemp(prefix="vehicle-sessions-")
+    entries = toll_streams.valid_entries(spark, small).drop("watermark", "toll")
+    exits = toll_streams.valid_exits(spark, small).drop("watermark")
+    entry_stream = spark.readStream.schema(entries.schema).option("maxFilesPerTrigger", 1).parquet(
+        _stage(entries, f"{root}/entries"))
+    exit_stream = spark.readStream.schema(exits.schema).option("maxFilesPerTrigger", 1).parquet(
+        _stage(exits, f"{root}/exits"))
+    start_vehicle_sessions(entry_stream, exit_stream, f"{root}/out").awaitTermination()
+    streamed = read_vehicle_times(spark, f"{root}/out")
+    last_publish = entries.select("publish_time").unionByName(exits.select("publish_time")).agg(F.max("publish_time")).first()[0]
+    final_watermark = last_publish - dt.timedelta(minutes=1)
+    closed = toll_streams.stream_vehicle_times(spark, small).where(
+        F.col("created_at") + F.expr("INTERVAL 1 MILLISECOND") <= F.lit(final_watermark)
+    )
+    assert streamed.count() == closed.count() > 0
+    assert streamed.exceptAll(closed).count() == 0
