@@ -149,3 +149,31 @@ def test_every_shard_exists_even_with_fewer_rows(spark):
     assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == names
     assert names[-1] == "exits-00003-of-00004.jsonl"
     assert spark.read.schema(rows.schema).json(folder).count() == 2
+
+
+def _sample_folder(spark, small, null_column=None):
+    from eventflow.plans import samples
+
+    folder = tempfile.mkdtemp(prefix="samples-")
+    rows = samples.table_scan(spark, small).limit(5)
+    if null_column:
+        # Made-up damage: one required value removed to check that the scan refuses it.
+        rows = rows.withColumn(null_column, F.when(F.col("id") == rows.first()["id"], F.lit(None)).otherwise(F.col(null_column)))
+    rows.coalesce(1).write.parquet(f"{folder}/typed_samples.parquet")
+    return folder
+
+
+def test_scan_rules_for_required_fields_and_declared_schemas(spark, small):
+    from eventflow.plans import samples
+    from eventflow.schemas import TYPED_SAMPLE
+    from eventflow.sources.tables import scan_table, sql_source
+
+    broken = _sample_folder(spark, small, null_column="int_field")
+    with pytest.raises(Exception, match="required field 'int_field' is null"):
+        samples.table_scan(spark, broken).collect()
+    with pytest.raises(ValueError, match="required fields must be read"):
+        scan_table(spark, small, "typed_samples", fields=["id", "string_field"])
+    samples.table_scan(spark, small).createOrReplaceTempView("typed_samples")
+    with pytest.raises(ValueError, match="do not match the declared schema"):
+        sql_source(spark, "SELECT id, string_field FROM typed_samples", TYPED_SAMPLE)
+    assert samples.table_scan_filtered(spark, small, predicate=None).count() == samples.table_scan(spark, small).count()
