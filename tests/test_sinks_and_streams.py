@@ -177,3 +177,25 @@ def test_scan_rules_for_required_fields_and_declared_schemas(spark, small):
     with pytest.raises(ValueError, match="do not match the declared schema"):
         sql_source(spark, "SELECT id, string_field FROM typed_samples", TYPED_SAMPLE)
     assert samples.table_scan_filtered(spark, small, predicate=None).count() == samples.table_scan(spark, small).count()
+
+
+def test_daily_batch_job_reruns_and_leaves_other_days(spark, small):
+    from eventflow.plans.toll_batch import run_toll_batch_job
+
+    out = tempfile.mkdtemp(prefix="batch-job-")
+
+    def counts():
+        return {
+            name: sorted(tuple(r) for r in spark.read.parquet(f"{out}/{name}").groupBy("partition").count().collect())
+            for name in ("booth_stats_hourly", "vehicle_times", "expired_alerts")
+        }
+
+    run_toll_batch_job(spark, small, out, "2026-03-04")
+    first = counts()
+    run_toll_batch_job(spark, small, out, "2026-03-04")
+    assert counts() == first
+    run_toll_batch_job(spark, small, out, "2026-03-05")
+    after = counts()
+    for name, rows in first.items():
+        assert [r for r in after[name] if r[0] == 20260304] == rows
+        assert any(r[0] == 20260305 for r in after[name])
