@@ -199,3 +199,16 @@ def test_daily_batch_job_reruns_and_leaves_other_days(spark, small):
     for name, rows in first.items():
         assert [r for r in after[name] if r[0] == 20260304] == rows
         assert any(r[0] == 20260305 for r in after[name])
+
+
+def test_archive_restart_neither_loses_nor_repeats(spark, small):
+    from eventflow.streaming.archive import read_archive, start_archive
+
+    sources = {e: _split_messages(f"{small}/{e}_messages.parquet", 3) for e in ("entry", "exit", "registration")}
+    root = tempfile.mkdtemp(prefix="archive-")
+    for _ in range(2):
+        start_archive(spark, sources, f"{root}/archive", f"{root}/_checkpoint", max_files_per_trigger=1).awaitTermination()
+    archived = read_archive(spark, f"{root}/archive")
+    rejected = message_plans.domain_rejections(spark, small)
+    assert archived.count() == sum(df.count() for df in rejected.values())
+    assert archived.groupBy("source").count().where("source = 'entry'").first()["count"] == rejected["entry"].count()
