@@ -212,3 +212,17 @@ def test_archive_restart_neither_loses_nor_repeats(spark, small):
     rejected = message_plans.domain_rejections(spark, small)
     assert archived.count() == sum(df.count() for df in rejected.values())
     assert archived.groupBy("source").count().where("source = 'entry'").first()["count"] == rejected["entry"].count()
+
+
+def test_stream_table_append_resumes_without_duplicates(spark, small):
+    from eventflow.plans import streams
+    from eventflow.schemas import ENTRY_RECORD
+    from eventflow.streaming.batches import read_batches
+
+    root = tempfile.mkdtemp(prefix="table-append-")
+    first = streams.stream_table_append(spark, small, root).count()
+    again = streams.stream_table_append(spark, small, root)
+    parsed = message_plans.json_ingest(spark, small).where(F.col("error").isNull()).count()
+    assert first == again.count() == again.select("message_id").distinct().count() == parsed
+    accepted = again.where("accepted").count()
+    assert read_batches(spark, f"{root}/table", ENTRY_RECORD).count() == accepted
