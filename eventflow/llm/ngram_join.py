@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from eventflow.session import materialize
 
 WIDTH = 5  # words of a shingle
 CHANCE = 3  # cost of a signature that stands for one shingle, in signatures
-NEIGHBOURS = 8  # sets of one bucket that each set is compared with at once
+SMALL = 8  # sets of a bucket up to which all its pairs are listed
+BLOCK = 256  # sets that are compared with as many others in one task
 FETCHED = 1_000_000  # ids that are sent to all tasks to find their texts; more are joined by a shuffle
 
 
@@ -84,11 +86,12 @@ def allocation(largest: int, differences: int) -> tuple[int, int]:
     """Segments of an index, and how many of them are also indexed with each one shingle left out.
 
     Two sets that agree in no signature differ by one shingle in each plain segment and by two in each
-    of the others.  Of the choices whose sum exceeds ``differences``, the cheapest is taken: 1 for each
+    of the others.  That sum has to exceed ``differences``, with some to spare, so that similar sets agree
+    more than once and chance partners can be told apart.  Of such choices the cheapest is taken: 1 for each
     signature, ``CHANCE`` more for each that stands for a single shingle, since common phrases give it
     chance partners, and the same for each shingle that a set with too many empty segments has to list.
     """
-    need, best = differences + 1, (math.inf, 1, 0)
+    need, best = differences + 4 + differences // 20, (math.inf, 1, 0)
     for segments in sorted({math.ceil(need * f / 40) for f in range(20, 121)}):
         for doubled in sorted({0, segments // 4, segments // 2, segments}):
             cost = 0.0
@@ -120,9 +123,13 @@ def _segments(codes: np.ndarray, bands: SizeBands, band: int) -> tuple[np.ndarra
     return place, segments, doubled, surplus
 
 
-def surplus(codes: np.ndarray, bands: SizeBands, band: int) -> int:
-    """Negative if the set's segments can't guarantee that it meets each similar set in this index."""
-    return _segments(codes, bands, band)[3]
+def spare(codes: np.ndarray, bands: SizeBands, band: int) -> int:
+    """Signatures that a set may lose and still share another one with each similar set of this index.
+
+    Negative if its segments guarantee no shared signature.
+    """
+    _, _, doubled, over = _segments(codes, bands, band)
+    return over // 2 if doubled else over
 
 
 def signatures(codes: np.ndarray, bands: SizeBands, band: int) -> np.ndarray:
@@ -150,7 +157,7 @@ def signatures(codes: np.ndarray, bands: SizeBands, band: int) -> np.ndarray:
 
 
 def _sets(percent: int):
-    """Per document: the set's size and hash, and its surplus in its own and the next band."""
+    """Per document: the set's size and hash, and what it has to spare in even and odd bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = SizeBands(percent)
@@ -160,14 +167,14 @@ def _sets(percent: int):
                 codes = shingle_codes(text)
                 if len(codes):
                     band = bands.band(len(codes))
-                    over = [surplus(codes, bands, b) for b in (band, band + 1)]
+                    over = [spare(codes, bands, b) for b in (band, band + 1)]
                     rows.append((len(codes), set_code(codes), *(over[::-1] if band % 2 else over)))
                 else:
                     rows.append((0, None, None, None))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("owner"), *(pa.array(c, pa.int64()) for c in columns)],
-                names=["owner", "n_shingles", "node", "surplus_even", "surplus_odd"],
+                names=["owner", "n_shingles", "node", "spare_even", "spare_odd"],
             )
 
     return run
@@ -218,15 +225,20 @@ def _similar(percent: int):
     return run
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the candidate ``pairs`` of set hashes (a, b), those that are similar."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _texts_of(nodes: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """One text for each set hash in ``nodes``."""
     owners = materialize(
         sets.join(nodes, "node").groupBy("node").agg(F.min("owner").alias("wanted")).select("wanted").distinct(), "ngram-owners"
     )
-    fetched = F.broadcast(owners) if owners.count() <= FETCHED else owners
-    found = texts.join(fetched, F.col("owner").eqNullSafe(F.col("wanted")), "left_semi")
-    bodies = found.mapInArrow(_with_node, "node long, text binary").dropDuplicates(["node"])
+    # ids of a bounded number are sent to all tasks, more are shuffled together with the texts
+    wanted = F.broadcast(owners) if owners.count() <= FETCHED else owners
+    found = texts.join(wanted, F.col("owner").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    return found.mapInArrow(_with_node, "node long, text binary").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the candidate ``pairs`` of set hashes (a, b), those that are similar."""
+    bodies = _texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), texts, sets)
     return (
         pairs.join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         .join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -252,71 +264,136 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     reach, its own included.  Repeated ids stay repeated rows; a null id is never the smallest where
     there is another.  Other columns are ignored.
 
-    Documents with equal sets count as one from the start, told apart by a 64-bit hash.  In a bucket of
-    sets that share a signature, each is compared with its next ``NEIGHBOURS - 1``, which is all pairs of
-    a small bucket.  In a large one, a similar pair may be missed only if neither set is sure to meet the
-    other in small buckets, so the other sets leave; those that remain are compared across the
-    components found so far, until no pair is left.
+    Documents with equal sets count as one from the start, told apart by a 64-bit hash.  Buckets of up to
+    ``SMALL`` sets with a common signature list their pairs.  A common passage makes larger buckets, which
+    a set can do without as long as it has signatures to spare.  Sets that lose too many there, such as
+    those of a large group of near copies, are compared with each other in blocks.
     """
     texts = docs.select(F.col(id_column).alias("owner"), F.col(text_column).alias("text"))
     sets = materialize(
-        texts.mapInArrow(_sets(percent), f"owner {texts.schema['owner'].dataType.simpleString()}, n_shingles long, node long, surplus_even long, surplus_odd long"),
+        texts.mapInArrow(_sets(percent), f"owner {texts.schema['owner'].dataType.simpleString()}, n_shingles long, node long, spare_even long, spare_odd long"),
         "ngram-sets",
     )
+    found = materialize(_candidates(texts.mapInArrow(_signature_rows(percent), "signature long, node long")), "ngram-candidates")
+    members = found.where("member").select(F.col("a").alias("signature"), F.col("b").alias("node"), "odd")
+    margins = _margins(found, members, sets)
+    links = materialize(_compare(_likely(found, margins), texts, sets, percent), "ngram-links")
+    labels = connected_components(links)
+    crowded = _crowded(members, margins, labels)
+    if not crowded.isEmpty():
+        links = links.union(materialize(_compare_blocks(crowded, texts, sets, percent), "ngram-links"))
+        labels = connected_components(links)
+    placed = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    smallest = placed.where("label is not null").groupBy("label").agg(F.min("owner").alias("smallest"))
+    return placed.join(smallest, "label", "left").select(
+        F.col("owner").alias(id_column), "n_shingles", F.coalesce("smallest", "owner").alias("component_id")
+    )
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of small buckets with the signatures they share, and members (signature, node) of large ones."""
     bucket = Window.partitionBy("signature").orderBy("node")
-    rows = texts.mapInArrow(_signature_rows(percent), "signature long, node long")
     shared = (
         rows.select("*", F.lag("node").over(bucket).alias("before"), F.lead("node").over(bucket).alias("after"))
         .where("(before is not null or after is not null) and not node <=> before")
         .select(
             "signature", "node",
-            F.collect_list("node").over(bucket.rowsBetween(1, NEIGHBOURS - 1)).alias("next"),
-            (F.count(F.lit(1)).over(Window.partitionBy("signature")) > NEIGHBOURS).alias("large"),
+            F.collect_list("node").over(bucket.rowsBetween(1, SMALL - 1)).alias("next"),
+            (F.count(F.lit(1)).over(Window.partitionBy("signature")) > SMALL).alias("large"),
+        )
+    )
+    pairs = F.transform("next", lambda b: F.struct(F.col("node").alias("a"), b.alias("b")))
+    member = F.array(F.struct(F.col("signature").alias("a"), F.col("node").alias("b")))
+    return (
+        shared.select(
+            (F.col("signature").bitwiseAND(F.lit(1)) == 1).alias("odd"), F.col("large").alias("member"),
+            F.explode(F.when(F.col("large"), member).otherwise(pairs)).alias("row"),
         )
+        .groupBy("row.a", "row.b", "odd", "member").agg(F.count(F.lit(1)).alias("times"))
     )
-    # candidate pairs (a, b), and for large buckets the members (signature, node), in one pass
-    row = lambda a, b, member: F.struct(a.alias("a"), b.alias("b"), F.lit(member).alias("member"))
-    pairs = F.transform("next", lambda b: row(F.col("node"), b, False))
-    members = F.filter(F.array(row(F.col("signature"), F.col("node"), True)), lambda _: F.col("large"))
-    found = materialize(
-        shared.select(F.explode(F.concat(pairs, members)).alias("row")).select("row.*").distinct(), "ngram-candidates"
+
+
+def _margins(found: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per set and index: what it has to spare after its large buckets; negative if that is too little."""
+    pairs = found.where("not member")
+    nodes = members.select("node", "odd").union(pairs.select("a", "odd")).union(pairs.select("b", "odd"))
+    lost = members.groupBy("node", "odd").agg(F.count(F.lit(1)).alias("lost"))
+    spared = sets.where("node is not null").groupBy("node").agg(F.min("spare_even").alias("even"), F.min("spare_odd").alias("uneven"))
+    return materialize(
+        nodes.distinct().join(spared, "node").join(lost, ["node", "odd"], "left")
+        .select("node", "odd", (F.when(F.col("odd"), F.col("uneven")).otherwise(F.col("even")) - F.coalesce("lost", F.lit(0))).alias("margin")),
+        "ngram-margins",
     )
-    links = materialize(_compare(found.where(~F.col("member")).select("a", "b"), texts, sets, percent), "ngram-links")
-    labels = connected_components(links)
-    left = _left_to_compare(found, sets, labels)
-    if left is not None:
-        links = links.union(materialize(_compare(left, texts, sets, percent), "ngram-links"))
-        labels = connected_components(links)
-    placed = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = placed.where("label is not null").groupBy("label").agg(F.min("owner").alias("smallest"))
-    return placed.join(smallest, "label", "left").select(
-        F.col("owner").alias(id_column), "n_shingles", F.coalesce("smallest", "owner").alias("component_id")
+
+
+def _likely(found: DataFrame, margins: DataFrame) -> DataFrame:
+    """Pairs that share as many signatures in small buckets as two similar sets are bound to."""
+    a, b = (margins.select(F.col("node").alias(c), "odd", F.col("margin").alias(f"margin_{c}")) for c in "ab")
+    return (
+        found.where("not member").join(a, ["a", "odd"]).join(b, ["b", "odd"])
+        .where(F.col("times") > F.greatest("margin_a", "margin_b")).select("a", "b").distinct()
     )
 
 
-def _left_to_compare(found: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame | None:
-    """Pairs of large buckets that small ones may not have brought together, from different components."""
-    members = found.where("member").select(F.col("a").alias("signature"), F.col("b").alias("node"))
-    odd = F.col("signature").bitwiseAND(F.lit(1)) == 1
-    surplus = sets.where("node is not null").groupBy("node").agg(
-        F.min("surplus_even").alias("surplus_even"), F.min("surplus_odd").alias("surplus_odd")
+def _crowded(members: DataFrame, margins: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets that large buckets leave too little, with their component so far and a block to compare them in.
+
+    Only buckets count in which such sets of different components meet.  Sets that these buckets connect
+    form a ``crowd``, which is dealt into blocks.
+    """
+    left = (
+        members.join(margins.where("margin < 0"), ["node", "odd"]).join(labels, "node", "left")
+        .select("signature", "node", F.coalesce("label", "node").alias("label"))
     )
-    # a large bucket takes at most two from what the set's segments guarantee
-    lost = (
-        members.groupBy("node", odd.alias("odd")).agg((2 * F.count(F.lit(1))).alias("lost"))
-        .join(surplus, "node")
-        .where(F.col("lost") > F.when(F.col("odd"), F.col("surplus_odd")).otherwise(F.col("surplus_even")))
-        .select("node", "odd")
+    met = left.groupBy("signature").agg(F.min("node").alias("first"), F.min("label").alias("low"), F.max("label").alias("high"))
+    left = materialize(left.join(met.where("low < high"), "signature").select("node", "label", "first").distinct(), "ngram-crowds")
+    crowds = connected_components(left.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    nodes = (
+        left.select("node", "label").distinct().join(crowds.withColumnRenamed("label", "crowd"), "node", "left")
+        .withColumn("crowd", F.coalesce("crowd", "node"))
     )
-    open_ = (
-        members.withColumn("odd", odd).join(lost, ["node", "odd"], "left_semi")
-        .join(labels, "node", "left").select("signature", "node", F.coalesce("label", "node").alias("label"))
+    blocks = nodes.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    return materialize(
+        nodes.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))), "ngram-blocks"
     )
-    mixed_buckets = open_.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = materialize(open_.join(mixed_buckets, "signature", "left_semi"), "ngram-open")
-    if open_.isEmpty():
-        return None
-    other = open_.select("signature", F.col("node").alias("b"), F.col("label").alias("other"))
-    pairs = open_.withColumnRenamed("node", "a").join(other, "signature").where("a < b and label <> other")
-    compared = found.where(~F.col("member")).select("a", "b")
-    return materialize(pairs.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "ngram-rest")
+
+
+def _compare_blocks(crowded: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each crowd, every block compared with every other and itself."""
+    bodies = _texts_of(crowded.select("node"), texts, sets)
+    tasks = (
+        crowded.join(bodies.mapInArrow(_with_codes, "node long, codes binary"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        return block_links(task, percent)
+
+    return tasks.groupBy("crowd", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def block_links(task: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs of similar sets (``codes``, shingle hashes) that join components (``label``), each join once."""
+    codes = [np.frombuffer(c, dtype=np.uint64) for c in task["codes"]]
+    nodes, labels = task["node"].to_numpy(), task["label"].to_numpy().copy()
+    sizes = np.array([len(c) for c in codes])
+    starts = np.cumsum(sizes) - sizes
+    known, entry = np.unique(np.concatenate(codes), return_inverse=True)
+    held, links = np.zeros(len(known), dtype=np.int32), []
+    for i, (start, size) in enumerate(zip(starts, sizes)):
+        own = entry[start:start + size]
+        held[own] = 1
+        both = np.add.reduceat(held[entry], starts)
+        held[own] = 0
+        for j in np.flatnonzero(100 * both >= percent * (size + sizes - both)):
+            if labels[i] != labels[j]:
+                links.append((nodes[i], nodes[j]))
+                labels[labels == labels[j]] = labels[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = [shingle_codes(t).tobytes() for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(codes, pa.binary())], names=["node", "codes"])
