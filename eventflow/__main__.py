@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import sys
+from datetime import date
 
 from eventflow.session import build_session
 
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     streaming = sub.add_parser("streaming", help="run the continuous job over every message available now")
     streaming.add_argument("--tables", required=True)
     streaming.add_argument("--out", required=True)
-    streaming.add_argument("--date", default=None, help="effective date of the registry snapshot")
+    streaming.add_argument("--date", default=None, help="effective date of the registry snapshot, by default today")
     query = sub.add_parser("query", help="run one job and write its result as Parquet")
     query.add_argument("name", help="module.function under eventflow.plans")
     query.add_argument("--tables", required=True)
@@ -43,10 +44,9 @@ def main(argv: list[str] | None = None) -> int:
         for name, path in run_toll_batch_job(spark, args.tables, args.out, args.date).items():
             print(f"{name}\t{path}")
     elif args.command == "streaming":
-        from eventflow.plans.toll_streams import EFFECTIVE_DATE
         from eventflow.streaming.job import run_toll_streaming_job
 
-        written = run_toll_streaming_job(spark, args.tables, args.out, args.date or EFFECTIVE_DATE)
+        written = run_toll_streaming_job(spark, args.tables, args.out, args.date or date.today().isoformat())
         for name, path in written.items():
             print(f"{name}\t{path}")
     else:

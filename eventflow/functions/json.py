@@ -8,10 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _literal_number(text: Column, name: str) -> Column:
-    """The literal text of a numeric field value, or null."""
+def _literal_number(text: Column, name: str, value: Column) -> Column:
+    """The literal text of a numeric field whose parsed value is ``value``, or null.
+
+    Nested objects may hold fields of the same name, so only a literal of equal value counts.
+    """
     pattern = r'"' + name + r'"\s*:\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    literals = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    return F.get(F.filter(literals, lambda x: x.try_cast("double") == value.try_cast("double")), F.lit(0))
+
+
+def _whole_json(text: Column) -> Column:
+    """Text that is one JSON value and nothing else, parsed; otherwise null.
+
+    The parser ignores what follows the first value.  Inside brackets and inside an object, such a rest
+    breaks the syntax of at least one of the two.
+    """
+    listed = F.variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), listed)
 
 
 def with_json_text_fields(df: DataFrame, text: Column, fields: Sequence[str], ok_col: str = "_json_ok") -> DataFrame:
@@ -25,7 +40,7 @@ def with_json_text_fields(df: DataFrame, text: Column, fields: Sequence[str], ok
     computed once per row.
     """
     staged = df.withColumn("_json_text", text).withColumn(
-        "_json_value", F.when(F.is_valid_utf8("_json_text"), F.try_parse_json("_json_text"))
+        "_json_value", F.when(F.is_valid_utf8("_json_text"), _whole_json(F.col("_json_text")))
     )
     staged = staged.select(
         "*",
@@ -45,7 +60,7 @@ def with_json_text_fields(df: DataFrame, text: Column, fields: Sequence[str], ok
         kind = F.col(f"_json_kind_{name}")
         as_text = F.variant_get("_json_value", f"$.{name}", "string")
         value = F.when(kind.isin("STRING", "BOOLEAN"), as_text).otherwise(
-            F.coalesce(_literal_number(F.col("_json_text"), name), as_text)
+            F.coalesce(_literal_number(F.col("_json_text"), name, as_text), as_text)
         )
         values.append(F.when(F.col(ok_col), value).alias(name))
     keep = [c for c in df.columns if c not in fields]

@@ -17,7 +17,7 @@ def tokens(line: Column) -> Column:
     yield nothing; an empty line yields one empty token; a line of separators
     only yields none.
     """
-    trimmed = F.regexp_replace(line, SEPARATORS + "+$", "")
+    trimmed = F.regexp_replace(line, SEPARATORS + r"+\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

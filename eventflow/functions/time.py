@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 # [.fraction]]], optionally 'Z' or a numeric offset.  Spark's cast alone is
 # looser (it takes a blank for 'T', one-digit months and a leading sign), so
 # the text must match this pattern before it is cast.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
-# Epoch milliseconds: digits only.
-EPOCH_MILLIS_PATTERN = r"^\d{1,18}$"
-
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+# Epoch milliseconds: digits only, up to the last one of the year 9999.
+EPOCH_MILLIS_PATTERN = r"^\d{1,18}\z"
+LAST_MILLIS = 253_402_300_799_999
 
 
 def truncate_millis(ts: Column) -> Column:
@@ -31,9 +31,13 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_instant_or_millis(text: Column) -> Column:
-    """Like :func:`parse_instant`, also accepting epoch milliseconds as digits."""
+    """Like :func:`parse_instant`, also accepting epoch milliseconds as digits.
+
+    Milliseconds after the year 9999 are invalid.
+    """
+    millis = text.try_cast("bigint")
     return F.when(
-        text.rlike(EPOCH_MILLIS_PATTERN), F.timestamp_millis(text.try_cast("bigint"))
+        text.rlike(EPOCH_MILLIS_PATTERN), F.timestamp_millis(F.when(millis <= LAST_MILLIS, millis))
     ).otherwise(parse_instant(text))
 
 

@@ -42,7 +42,8 @@ def write_json_files(
         name = shard_name(prefix, index, total, suffix)
         target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
         if index < len(parts):
-            fs.rename(jvm.org.apache.hadoop.fs.Path(f"{stage}/{parts[index]}"), target)
+            if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{stage}/{parts[index]}"), target):
+                raise FileExistsError(f"{target} can't be written; the rows are still in {stage}")
         else:
             fs.create(target, True).close()
         names.append(name)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.schemas import MESSAGE
+from eventflow.sources.messages import attribute
 
 REDELIVERY_HORIZON = "30 minutes"
 
@@ -27,32 +29,35 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw messages, each message id once.
+    """Raw messages, each message id once, however late they arrive.
 
-    Redeliveries share a message id and arrive within minutes, so ids are
-    remembered for a bounded horizon of publish time and then forgotten.
+    Redeliveries share a message id and arrive within minutes of each other.
     """
-    stream = file_stream(spark, path, MESSAGE, max_files_per_trigger)
-    return stream.withWatermark("publish_time", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["message_id"])
+    return first_arrivals(file_stream(spark, path, MESSAGE, max_files_per_trigger), F.col("message_id"))
+
+
+def first_arrivals(messages: DataFrame, key: Column, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """The first message to arrive of each ``key``; keys are forgotten after ``horizon``.
+
+    The horizon runs on the arrival clock.  A watermark on the publish time
+    would throw away every message of a backfill or of a late producer.
+    """
+    return (
+        messages.withColumn("_arrived", F.current_timestamp()).withColumn("_dedup_key", key)
+        .withWatermark("_arrived", horizon)
+        .dropDuplicatesWithinWatermark(["_dedup_key"])
+        .drop("_dedup_key", "_arrived")
+    )
 
 
 def dedup_by_id_attribute(messages: DataFrame, name: str = "id", horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Drop republished copies of streamed messages sharing the id attribute.
 
-    Copies arrive within ``horizon`` of publish time of the first; ids are
-    remembered that long.  Messages without the attribute are kept once per
+    Copies arrive within ``horizon`` of the first; ids are remembered that
+    long.  Messages without the attribute are kept once per
     message id.
     """
-    from pyspark.sql import functions as F
-
-    from eventflow.sources.messages import attribute
-
     key = F.coalesce(
         F.concat(F.lit("a:"), attribute(name)), F.concat(F.lit("m:"), F.col("message_id").cast("string"))
     )
-    return (
-        messages.withColumn("_dedup_key", key)
-        .withWatermark("publish_time", horizon)
-        .dropDuplicatesWithinWatermark(["_dedup_key"])
-        .drop("_dedup_key")
-    )
+    return first_arrivals(messages, key, horizon)

@@ -17,9 +17,9 @@ from eventflow.sources.messages import attribute, distinct_messages, parse_json_
 from eventflow.toll import rules
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # A base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 ENTRY_TIME_ATTRIBUTE = "entry_time"
 EXIT_TIME_ATTRIBUTE = "exit_time"

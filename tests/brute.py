@@ -9,7 +9,7 @@ import re
 UTC = dt.timezone.utc
 EPOCH = dt.datetime(1970, 1, 1)
 ISO = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?\Z"
 )
 REQ = "requirement failed: "
 
@@ -115,7 +115,7 @@ def registration_error(payload: bytes, attributes: dict):
 def tokens(line: str):
     if line == "":
         return [""]
-    trimmed = re.sub(r"[ \t\n\x0b\f\r]+$", "", line)
+    trimmed = re.sub(r"[ \t\n\x0b\f\r]+\Z", "", line)
     if trimmed == "":
         return []
     return re.split(r"[ \t\n\x0b\f\r]+", trimmed)
