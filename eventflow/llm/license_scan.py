@@ -80,19 +80,19 @@ def template_matches(
 
     Template words are ordered by how many lines of all documents hold them, rarest first.  A line
     that shares ``need`` words with a template must share one of its first ``size - need + 1`` words,
-    so lines are joined on those alone.  Too short lines are left out before the join; after it, the
-    words that follow the shared one bound, and for the first shared word equal, the overlap.
+    so lines are joined on those alone.  Too short lines are left out; the words that follow the shared
+    one bound, and for the first shared word equal, the overlap.
     """
     spark = docs.sparkSession
     lines = docs.select(
         F.col(id_column).alias("owner"), F.posexplode(F.split(lowered(F.col(text_column)), "\n")).alias("line", "block")
-    ).withColumn("tokens", F.array_distinct(words(F.col("block"))))
+    )
     sets = {label: sorted(set(re.findall(WORD, text.lower()))) for label, text in templates}
     vocabulary = sorted({w for s in sets.values() for w in s})
     if not vocabulary:
         return lines.select(F.col("owner").alias(id_column), "line", F.lit("").alias("label"), F.lit(0.0).alias("containment"), "block").limit(0)
     counted = (
-        lines.select(F.explode(F.array_intersect("tokens", F.array(*map(F.lit, vocabulary)))).alias("token"))
+        lines.select(F.explode(F.array_intersect(words(F.col("block")), F.array(*map(F.lit, vocabulary)))).alias("token"))
         .groupBy("token").count()
     )
     # at most one row for each word of the templates
@@ -103,10 +103,11 @@ def template_matches(
         need = -(-percent * len(tokens) // 100)
         prefixes += [(label, need, len(tokens), tokens[i], tokens[i + 1:]) for i in range(len(tokens) - need + 1)]
     table = _prefix_table(spark, prefixes)
-    least = min(p[1] for p in prefixes)
+    rare = F.array(*map(F.lit, sorted({p[3] for p in prefixes})))
     shared = F.lit(1) + F.size(F.array_intersect("tokens", "after"))
     return (
-        lines.where((F.size("tokens") >= least) & F.arrays_overlap("tokens", F.array(*map(F.lit, sorted({p[3] for p in prefixes})))))
+        lines.where(F.arrays_overlap(words(F.col("block")), rare))
+        .withColumn("tokens", F.array_distinct(words(F.col("block"))))
         .select("owner", "line", "block", "tokens", F.explode("tokens").alias("token"))
         .join(table, "token")
         .where((F.size("tokens") >= F.col("need")) & (shared >= F.col("need")))
