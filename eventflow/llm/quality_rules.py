@@ -86,7 +86,8 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
     many kinds of fault as there are rules.  Each of these hidden classes has its own probability of
     a bad or good vote of every rule, which says how far that vote can be trusted; abstaining says
     nothing.  The start takes a pattern
-    without a bad vote for good, and any other for the fault that its first bad vote names.
+    without a bad vote for good, and any other for the fault that its first bad vote names.  Bad votes on
+    good documents are held to be rare beforehand; otherwise votes that always come alone say nothing.
     """
     bad = patterns == BAD
     start = np.where(bad.any(axis=1), bad.argmax(axis=1) + 1, 0)
@@ -98,6 +99,7 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
         score = np.log(weights.sum(axis=1) + 0.5)[:, None] + np.zeros_like(weights)
         for column in patterns.T:
             votes_cast = np.stack([weights[:, column == v].sum(axis=1) + 0.1 for v in (BAD, GOOD)], axis=1)
+            votes_cast[0, GOOD] += 0.1 * counts.sum()
             trust = np.log(votes_cast / votes_cast.sum(axis=1, keepdims=True))
             score += np.where(column == ABSTAIN, 0, trust[:, np.where(column == ABSTAIN, GOOD, column)])
         before, chance = chance, np.exp(score - score.max(axis=0))
