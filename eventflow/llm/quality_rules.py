@@ -119,7 +119,7 @@ def judge_quality(docs: DataFrame, text_column: str = "text", threshold: float =
     """
     voted = docs.withColumn("quality_measures", F.pandas_udf(measure_all, MEASURES)(F.col(text_column))).withColumn("quality_votes", F.array(*votes()))
     seen = voted.groupBy("quality_votes").count().collect()
-    patterns = np.array([r["quality_votes"] for r in seen], dtype=int).reshape(len(seen), -1)
+    patterns = np.array([r["quality_votes"] for r in seen], dtype=int)
     good = fit_votes(patterns, np.array([r["count"] for r in seen], dtype=float)) if seen else []
     table = docs.sparkSession.createDataFrame(
         [([int(v) for v in p], float(g)) for p, g in zip(patterns, good)], "quality_votes array<int>, quality double"
