@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.arrival import ARRIVAL_ORDER, arrival_blocks, running_max_before, with_arrival_order
 from eventflow.operators.session_state import replay_sessions
-from eventflow.operators.sessions import activity_sessions
+from eventflow.operators.sessions import activity_sessions, assign_sessions
 from eventflow.sources.tables import read_table
 
 GAP = timedelta(minutes=10)
@@ -36,6 +36,32 @@ SELECT "user", min(event_time) AS session_start, max(event_time) + INTERVAL 10 M
 FROM numbered GROUP BY "user", sid
 """
 
+FUNNEL = ["open app", "show product", "add to cart", "checkout"]
+
+CHECKOUT_FUNNEL_SQL = """
+WITH flagged AS (
+  SELECT *, lag(event_time) OVER w IS NULL OR event_time - lag(event_time) OVER w >= INTERVAL 10 MINUTE AS starts
+  FROM activities WINDOW w AS (PARTITION BY "user" ORDER BY event_time)
+), a AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY "user" ORDER BY event_time) AS sid FROM flagged
+), s1 AS (
+  SELECT "user", sid, min(event_time) AS start, min(event_time) FILTER (activity = 'open app') AS t1 FROM a GROUP BY ALL
+), s2 AS (
+  SELECT s1.*, (SELECT min(event_time) FROM a WHERE a."user" = s1."user" AND a.sid = s1.sid
+                AND activity = 'show product' AND event_time >= t1) AS t2 FROM s1
+), s3 AS (
+  SELECT s2.*, (SELECT min(event_time) FROM a WHERE a."user" = s2."user" AND a.sid = s2.sid
+                AND activity = 'add to cart' AND event_time >= t2) AS t3 FROM s2
+), s4 AS (
+  SELECT s3.*, (SELECT min(event_time) FROM a WHERE a."user" = s3."user" AND a.sid = s3.sid
+                AND activity = 'checkout' AND event_time >= t3) AS t4 FROM s3
+)
+SELECT CAST(start AS DATE) AS session_date, 1 AS step_number, 'open app' AS step, count(t1) AS sessions FROM s4 GROUP BY 1
+UNION ALL SELECT CAST(start AS DATE), 2, 'show product', count(t2) FROM s4 GROUP BY 1
+UNION ALL SELECT CAST(start AS DATE), 3, 'add to cart', count(t3) FROM s4 GROUP BY 1
+UNION ALL SELECT CAST(start AS DATE), 4, 'checkout', count(t4) FROM s4 GROUP BY 1
+"""
+
 
 def activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "activities")
@@ -46,6 +72,24 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity_sessions(activities(spark, tables_dir), GAP)
 
 
+def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per day that reach each step from opening the app to checkout, in this order."""
+    tagged = assign_sessions(activities(spark, tables_dir), ["user"], "event_time", GAP)
+    times = [F.collect_set(F.when(F.col("activity") == step, F.col("event_time"))).alias(f"times_{i}") for i, step in enumerate(FUNNEL)]
+    sessions = tagged.groupBy("user", "session_start").agg(*times).withColumn("reached_0", F.array_min("times_0"))
+    for i in range(1, len(FUNNEL)):
+        # without the step before, no time passes the comparison
+        sessions = sessions.withColumn(f"reached_{i}", F.array_min(F.expr(f"filter(times_{i}, t -> t >= reached_{i - 1})")))
+    counts = sessions.groupBy(F.to_date("session_start").alias("session_date")).agg(
+        *[F.count(f"reached_{i}").alias(f"sessions_{i}") for i in range(len(FUNNEL))]
+    )
+    steps = [
+        F.struct(F.lit(i + 1).alias("step_number"), F.lit(step).alias("step"), F.col(f"sessions_{i}").alias("sessions"))
+        for i, step in enumerate(FUNNEL)
+    ]
+    return counts.select("session_date", F.inline(F.array(*steps)))
+
+
 def streamed_members(spark: SparkSession, tables_dir: str, lateness: timedelta) -> DataFrame:
     """Kept activities with their final session and emission timing."""
     ordered = with_arrival_order(activities(spark, tables_dir))
