@@ -46,6 +46,14 @@ def require_fields(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return enforce(df, required_null_error(present)) if present else df
 
 
+def require_schema(found: T.StructType, declared: T.StructType) -> None:
+    """Fail unless a table has the declared column names and types, in any order."""
+    got, want = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (found, declared))
+    if got != want:
+        wrong = sorted(f"{n}: {got.get(n, 'missing')}" for n in got.keys() | want.keys() if got.get(n) != want.get(n))
+        raise ValueError(f"columns differ from the declared schema: {', '.join(wrong)}")
+
+
 def scan(
     spark: SparkSession,
     path: str,
@@ -60,7 +68,8 @@ def scan(
     or unknown are left out; none means every row).  It is applied before the
     required-field check, so only the rows read are checked.  ``fields`` names the columns to read; the
     other optional columns come back null, and omitting a required column is
-    an error.  Null required values fail the job.
+    an error.  Null required values fail the job, and so does a table whose
+    columns differ from ``schema``.
     """
     if fields is not None:
         unknown = [f for f in fields if f not in schema.fieldNames()]
@@ -72,6 +81,7 @@ def scan(
         read_schema = T.StructType([f for f in schema.fields if f.name in fields])
     else:
         read_schema = schema
+    require_schema(spark.read.parquet(path).schema, schema)
     df = spark.read.schema(read_schema).parquet(path)
     if where is not None:
         df = df.where(F.expr(where) if isinstance(where, str) else where)

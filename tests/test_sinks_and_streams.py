@@ -10,11 +10,13 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.plans import messages as message_plans
 from eventflow.schemas import TYPED_SAMPLE
 from eventflow.sinks import tables as sinks
 from eventflow.sinks.files import write_json_files
+from eventflow.sources.tables import scan
 from eventflow.streaming import ingest
 
 
@@ -211,6 +213,8 @@ def test_archive_restart_neither_loses_nor_repeats(spark, small):
     archived = read_archive(spark, f"{root}/archive")
     rejected = message_plans.domain_rejections(spark, small)
     assert archived.count() == sum(df.count() for df in rejected.values())
+    # the whole payload is kept, not only what the domain uses
+    assert {len(r[0]) for r in archived.where("source = 'entry'").select("payload_fields").collect()} == {10}
     assert archived.groupBy("source").count().where("source = 'entry'").first()["count"] == rejected["entry"].count()
 
 
@@ -226,3 +230,13 @@ def test_stream_table_append_resumes_without_duplicates(spark, small):
     assert first == again.count() == again.select("message_id").distinct().count() == parsed
     accepted = again.where("accepted").count()
     assert read_batches(spark, f"{root}/table", ENTRY_RECORD).count() == accepted
+
+
+def test_tables_must_have_the_declared_columns(spark, tmp_path):
+    declared = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    spark.createDataFrame([("a", 1)], "id string, n long").write.parquet(f"{tmp_path}/right")
+    assert scan(spark, f"{tmp_path}/right", declared).count() == 1
+    for name, schema, row in [("short", "id string", ("a",)), ("typed", "id string, n int", ("a", 1)), ("wide", "id string, n long, m int", ("a", 1, 2))]:
+        spark.createDataFrame([row], schema).write.parquet(f"{tmp_path}/{name}")
+        with pytest.raises(ValueError, match="differ from the declared schema"):
+            scan(spark, f"{tmp_path}/{name}", declared)
