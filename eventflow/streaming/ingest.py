@@ -1,10 +1,10 @@
 """Ingestion stages: raw messages to staging tables and dead letters.
 
 One streaming query per entity reads the raw messages, keeps each message id
-once, and in every micro-batch writes three outputs keyed by the batch id:
+once, and in every micro-batch writes its outputs keyed by the batch id:
 the valid rows (the staging table), the parse failures with their bytes,
 attributes and reason, and the count of rejected (parsed but invalid)
-messages.  Nothing is dropped here for lateness.
+messages, with the rejected messages themselves.  Nothing is dropped here for lateness.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eventflow.schemas import ENTRY_PAYLOAD_FIELDS
 from eventflow.streaming.batches import read_batches, write_batch
 from eventflow.streaming.sources import message_stream
 from eventflow.toll import messages as toll_messages
@@ -43,6 +44,7 @@ def decode(entity: str, messages: DataFrame) -> DataFrame:
             F.when(ok, F.col("license_plate")).alias("license_plate"),
             F.when(ok, F.col("_toll")).alias("toll"),
             F.col("id").alias("payload_id"), F.col("license_plate").alias("payload_license_plate"),
+            toll_messages.payload_fields(ENTRY_PAYLOAD_FIELDS),
             F.coalesce(F.col("error"), F.col("domain_error")).alias("error"),
             F.col("error").alias("parse_error"),
         )
@@ -55,7 +57,7 @@ def decode(entity: str, messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class IngestLocations:
-    """Where an ingestion stage writes: staging, parse dead letters, rejection counts."""
+    """Where an ingestion stage writes: staging, dead letters of both kinds, rejection counts."""
 
     root: str
 
@@ -67,6 +69,10 @@ class IngestLocations:
     def parse_dead_letters(self) -> str:
         return f"{self.root}/parse_dead_letters"
 
+    @property
+    def dead_letters(self) -> str:
+        return f"{self.root}/dead_letters"
+
     @property
     def rejections(self) -> str:
         return f"{self.root}/rejections"
@@ -98,6 +104,9 @@ def start_ingest(
             )
             write_batch(failures, locations.parse_dead_letters, batch_id)
             rejected = decoded.where(F.col("parse_error").isNull() & F.col("error").isNotNull())
+            write_batch(
+                rejected.select("message_id", "event_time", "attributes", "payload_fields", "error"), locations.dead_letters, batch_id
+            )
             write_batch(
                 rejected.agg(F.count(F.lit(1)).alias("count")).select(F.lit(entity).alias("entity"), "count"),
                 locations.rejections, batch_id,

@@ -7,7 +7,9 @@ one pass, and valid and rejected rows come out of the same frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.checks import first_failure, is_empty
@@ -35,6 +37,11 @@ def entry_ingest(messages: DataFrame, once: bool = True) -> DataFrame:
     )
 
 
+def payload_fields(names: Sequence[str]) -> Column:
+    """The payload as parsed: a map from each field's name to its text."""
+    return F.create_map(*[part for n in names for part in (F.lit(n), F.col(n))]).alias("payload_fields")
+
+
 def _toll_value():
     return F.when(F.col("toll").rlike(DECIMAL_PATTERN), F.col("toll").try_cast("decimal(38,9)"))
 
@@ -78,8 +85,8 @@ def exit_decode(messages: DataFrame, once: bool = True) -> DataFrame:
     """Every exit message as a typed exit or a dead letter with its reason.
 
     Columns: message_id, event_time, id, exit_time, license_plate, error, then
-    parse_error, publish_time, attributes, payload and the payload's raw id and
-    plate for dead letters.
+    parse_error, publish_time, attributes, payload and the payload's raw id,
+    plate and all its fields for dead letters.
     """
     parsed = exit_ingest(messages, once).withColumn("_exit_time", parse_instant(F.col("exit_time")))
     exit_time = F.col("_exit_time")
@@ -102,6 +109,7 @@ def exit_decode(messages: DataFrame, once: bool = True) -> DataFrame:
         F.col("error").alias("parse_error"),
         "publish_time", "attributes", "payload",
         F.col("id").alias("payload_id"), F.col("license_plate").alias("payload_license_plate"),
+        payload_fields(EXIT_PAYLOAD_FIELDS),
     )
 
 
@@ -110,7 +118,8 @@ def registration_decode(messages: DataFrame, once: bool = True) -> DataFrame:
 
     Non-zero ``expired`` means expired.  Columns: message_id, event_time, id,
     registration_time, license_plate, expired, error, then parse_error,
-    publish_time, attributes, payload and the payload's raw id and plate.
+    publish_time, attributes, payload and the payload's raw id, plate and all
+    its fields.
     """
     msgs = distinct_messages(messages) if once else messages
     parsed = parse_json_messages(msgs, REGISTRATION_PAYLOAD_FIELDS, None)
@@ -143,4 +152,5 @@ def registration_decode(messages: DataFrame, once: bool = True) -> DataFrame:
         F.col("error").alias("parse_error"),
         "publish_time", "attributes", "payload",
         F.col("id").alias("payload_id"), F.col("license_plate").alias("payload_license_plate"),
+        payload_fields(REGISTRATION_PAYLOAD_FIELDS),
     )
