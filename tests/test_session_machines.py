@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+from pyspark.sql import functions as F
+
 from eventflow.operators.session_panes import panes
-from eventflow.operators.session_state import assign
+from eventflow.operators.session_state import assign, replay_sessions
 
 MIN = 60_000_000
 
@@ -40,3 +44,27 @@ def test_early_on_time_and_late_panes_accumulate():
         ("early", m(11), 2), ("early", m(13), 4), ("early", m(15), 6),
         ("on_time", m(15), 6), ("late", m(16), 7), ("late", m(17), 8),
     ]
+
+
+def test_a_long_unbroken_session_costs_no_more_per_row():
+    n = 100_000
+    out = assign([m(i) for i in range(n)], [None, *(m(i) for i in range(n - 1))], m(10), m(5))
+    assert set(out) == {(0, m(n + 9), "on_time")}
+
+
+def test_sessions_longer_than_a_batch_and_times_of_the_last_year_stay_exact(spark):
+    last = 253_402_300_000_000_001
+    rows = [("a", i, i * MIN) for i in range(50)] + [("c", 1, last), ("b", 1, 0), ("b", 2, m(30))]
+    df = spark.createDataFrame(rows, "key string, place long, t long").selectExpr(
+        "key", "place", "timestamp_micros(t) as time", "timestamp_micros(if(place = 0, null, t - 60000000)) as mark", "t"
+    )
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = replay_sessions(df, ["key"], "time", "mark", ["place"], [F.lit(0)], timedelta(minutes=10))
+        got = found.selectExpr("key", "unix_micros(session_start)", "unix_micros(session_end)", "unix_micros(time) = t").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("a", 0, m(59), True)] * 50 + [("c", last, last + m(10), True), ("b", 0, m(10), True), ("b", m(30), m(40), True)], key=str
+    )
