@@ -42,13 +42,14 @@ def payload_fields(names: Sequence[str]) -> Column:
     return F.create_map(*[part for n in names for part in (F.lit(n), F.col(n))]).alias("payload_fields")
 
 
-def _toll_value():
+def toll_value() -> Column:
+    """The payload's toll as money, null when it is no decimal number."""
     return F.when(F.col("toll").rlike(DECIMAL_PATTERN), F.col("toll").try_cast("decimal(38,9)"))
 
 
 def entry_rules(parsed: DataFrame) -> DataFrame:
     """Domain validation of parsed entries: adds ``domain_error`` and typed values."""
-    typed = parsed.withColumn("_entry_time", parse_instant(F.col("entry_time"))).withColumn("_toll", _toll_value())
+    typed = parsed.withColumn("_entry_time", parse_instant(F.col("entry_time"))).withColumn("_toll", toll_value())
     error = first_failure([
         (is_empty(F.col("id")), rules.BOOTH_ID_EMPTY),
         (F.col("_entry_time").isNull(), "invalid entry_time"),

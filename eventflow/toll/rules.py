@@ -18,6 +18,8 @@ MISSING_REGISTRATION = "Missing vehicle registration"
 ENTRY_SUBSCRIPTION = "entry-subscription"
 EXIT_SUBSCRIPTION = "exit-subscription"
 REGISTRATION_SUBSCRIPTION = "vehicle-registration-subscription"
+# The table that entry messages are loaded into, for rows that it refuses.
+ENTRY_TABLE = "entry-table"
 
 # Parse failure reasons.
 INVALID_JSON = "invalid json"
