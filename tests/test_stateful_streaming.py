@@ -58,9 +58,9 @@ def test_stateful_query_over_message_streams(spark, small):
     replay = toll_streams.stream_vehicle_times(spark, small)
     entries, exits = toll_streams.valid_entries(spark, small), toll_streams.valid_exits(spark, small)
     last_publish = entries.select("publish_time").unionByName(exits.select("publish_time")).agg(F.max("publish_time")).first()[0]
-    # The message source keeps a 30-minute watermark; sessions it has passed are surely closed.
+    # The stream's watermark is a minute behind the last message; sessions it has passed are surely closed.
     surely_closed = replay.where(
-        F.col("created_at") + F.expr("INTERVAL 1 MILLISECOND") <= F.lit(last_publish - dt.timedelta(minutes=30))
+        F.col("created_at") + F.expr("INTERVAL 1 MILLISECOND") <= F.lit(last_publish - dt.timedelta(minutes=1))
     )
     assert streamed.exceptAll(replay).count() == 0
     assert surely_closed.exceptAll(streamed).count() == 0
