@@ -72,57 +72,85 @@ def template_matches(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     templates: list[tuple[str, str]] = TEMPLATES, percent: int = 80,
 ) -> DataFrame:
-    """Every text line that holds at least ``percent`` % of a template's distinct words.
+    """Every place where at least ``percent`` % of a template's distinct words stand close together.
 
-    One row per line and template: the id, ``line`` (from 0), ``label``, ``containment`` (0 to 1) and
-    ``block``, the line in lower case.  Null and empty texts have no lines with words; a row that
-    occurs more than once gives its matches once.
+    Close means within twice the template's length in words; line breaks don't matter, as notices are
+    often wrapped.  One row per place and template: the id, ``line`` (from 0) on which the notice
+    begins, ``label``, ``containment`` (0 to 1) and ``block``, the words there in lower case.  Null and
+    empty texts have no words; a row that occurs more than once gives its matches once.
 
-    Template words are ordered by how many lines of all documents hold them, rarest first.  A line
-    that shares ``need`` words with a template must share one of its first ``size - need + 1`` words,
-    so lines are joined on those alone.  Too short lines are left out; the words that follow the shared
-    one bound, and for the first shared word equal, the overlap.
+    Template words are ordered by how many documents hold them, rarest first.  A place that shares
+    ``need`` words with a template must share one of its first ``size - need + 1`` words, so only the
+    surroundings of those are compared.
     """
-    spark = docs.sparkSession
-    lines = docs.select(
-        F.col(id_column).alias("owner"), F.posexplode(F.split(lowered(F.col(text_column)), "\n")).alias("line", "block")
+    split = docs.select(
+        F.col(id_column).alias("owner"),
+        F.transform(F.split(lowered(F.col(text_column)), "\n"), words).alias("by_line"),
     )
-    sets = {label: sorted(set(re.findall(WORD, text.lower()))) for label, text in templates}
-    vocabulary = sorted({w for s in sets.values() for w in s})
+    found = {label: re.findall(WORD, text.lower()) for label, text in templates}
+    vocabulary = sorted({w for notice in found.values() for w in notice})
     if not vocabulary:
-        return lines.select(F.col("owner").alias(id_column), "line", F.lit("").alias("label"), F.lit(0.0).alias("containment"), "block").limit(0)
+        return split.select(
+            F.col("owner").alias(id_column), F.lit(0).alias("line"), F.lit("").alias("label"),
+            F.lit(0.0).alias("containment"), F.lit("").alias("block"),
+        ).limit(0)
     counted = (
-        lines.select(F.explode(F.array_intersect(words(F.col("block")), F.array(*map(F.lit, vocabulary)))).alias("token"))
+        docs.select(F.explode(F.array_intersect(words(lowered(F.col(text_column))), F.array(*map(F.lit, vocabulary)))).alias("token"))
         .groupBy("token").count()
     )
     # at most one row for each word of the templates
     held = {r["token"]: r["count"] for r in counted.collect()}
-    prefixes = []
-    for label, tokens in sets.items():
-        tokens = sorted(tokens, key=lambda w: (held.get(w, 0), w))
+    anchors = []
+    for label, notice in found.items():
+        tokens = sorted(set(notice), key=lambda w: (held.get(w, 0), w))
         need = -(-percent * len(tokens) // 100)
-        prefixes += [(label, need, len(tokens), tokens[i], tokens[i + 1:]) for i in range(len(tokens) - need + 1)]
-    table = _prefix_table(spark, prefixes)
-    rare = F.array(*map(F.lit, sorted({p[3] for p in prefixes})))
-    shared = F.lit(1) + F.size(F.array_intersect("tokens", "after"))
+        anchors += [(label, need, 2 * len(notice), token, tokens) for token in tokens[:len(tokens) - need + 1]]
+    places = _surroundings(split, sorted({a[3] for a in anchors}), max(a[2] for a in anchors))
+
+    def shared(start: Column) -> Column:
+        return F.size(F.array_intersect(F.slice("around", start, F.col("span")), "notice"))
+
+    # of all spans over the anchor, that with the most template words; of equal ones the last, which begins with such a word
+    starts = F.sequence(F.greatest(F.lit(1), F.col("at") - F.col("span") + 1), F.col("at"))
+    best = F.array_max(F.transform(starts, lambda i: F.struct(shared(i).alias("shared"), i.alias("start"))))
     return (
-        lines.where(F.arrays_overlap(words(F.col("block")), rare))
-        .withColumn("tokens", F.array_distinct(words(F.col("block"))))
-        .select("owner", "line", "block", "tokens", F.explode("tokens").alias("token"))
-        .join(table, "token")
-        .where((F.size("tokens") >= F.col("need")) & (shared >= F.col("need")))
-        .groupBy("owner", "line", "label", "block")
-        .agg(F.max(shared / F.col("size")).alias("containment"))
-        .select(F.col("owner").alias(id_column), "line", "label", "containment", "block")
+        places.join(F.broadcast(_anchor_table(docs.sparkSession, anchors)), "token")
+        .where(F.size(F.array_intersect("around", "notice")) >= F.col("need"))
+        .withColumn("best", best)
+        .where(F.col("best.shared") >= F.col("need"))
+        .select(
+            F.col("owner").alias(id_column), F.get("lines", F.col("best.start") - 1).alias("line"), "label",
+            (F.col("best.shared") / F.size("notice")).alias("containment"),
+            F.array_join(F.slice("around", F.col("best.start"), F.col("span")), " ").alias("block"),
+        )
+        .distinct()
+    )
+
+
+def _surroundings(split: DataFrame, anchors: list[str], reach: int) -> DataFrame:
+    """Each occurrence of an anchor word: ``token``, the words less than ``reach`` away, their lines, and its place ``at`` among them."""
+    listed = F.array(*map(F.lit, anchors))
+    numbered = split.select(
+        "owner", F.flatten("by_line").alias("tokens"),
+        F.flatten(F.transform("by_line", lambda found, i: F.array_repeat(i, F.size(found)))).alias("lines"),
     )
 
+    def surrounding(i: Column) -> Column:
+        first = F.greatest(F.lit(0), i - reach + 1)
+        near = lambda name: F.slice(name, first + 1, F.lit(2 * reach - 1)).alias("around" if name == "tokens" else name)
+        return F.struct(F.get("tokens", i).alias("token"), near("tokens"), near("lines"), (i - first + 1).alias("at"))
+
+    positions = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: F.get("tokens", i).isin(anchors))
+    places = F.when(F.arrays_overlap("tokens", listed), F.transform(positions, surrounding))
+    return numbered.select("owner", F.inline(places))
+
 
-def _prefix_table(spark: SparkSession, prefixes: list[tuple[str, int, int, str, list[str]]]) -> DataFrame:
+def _anchor_table(spark: SparkSession, anchors: list[tuple[str, int, int, str, list[str]]]) -> DataFrame:
     rows = [
         F.struct(
-            F.lit(label).alias("label"), F.lit(need).alias("need"), F.lit(size).alias("size"), F.lit(token).alias("token"),
-            F.array(*map(F.lit, after)).cast("array<string>").alias("after"),
+            F.lit(label).alias("label"), F.lit(need).alias("need"), F.lit(span).alias("span"), F.lit(token).alias("token"),
+            F.array(*map(F.lit, notice)).alias("notice"),
         )
-        for label, need, size, token, after in prefixes
+        for label, need, span, token, notice in anchors
     ]
     return spark.range(1).select(F.inline(F.array(*rows)))

@@ -98,7 +98,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License labels of each document, from exact phrases and from notices that lines contain."""
+    """License labels of each document, from exact phrases and from notices, wrapped or not."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     notices = template_matches(docs).groupBy("doc_id").agg(
         F.collect_set("label").alias("notices"), F.max("containment").alias("score")

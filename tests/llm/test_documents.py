@@ -128,6 +128,18 @@ def test_license_phrases_and_notices(spark):
     assert found == {(8, 0, "mit", 0.8), (9, 1, "apache-2.0", 1.0)}  # four of the five words of the first notice
 
 
+def test_license_notices_may_be_wrapped(spark):
+    texts = [
+        "x\n# Redistribution and use in source and binary forms, with or without\n#\n# modification, are permitted",
+        None,
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0",
+        "\n".join("This Source Code Form is subject to the terms of the Mozilla Public License v 2 0".split()),
+        "redistribution and use in source and binary " + "word " * 40 + "forms with or without modification are permitted",
+    ]
+    found = {(r["doc_id"], r["line"], r["label"], r["containment"]) for r in license_scan.template_matches(documents(spark, texts)).collect()}
+    assert found == {(0, 1, "bsd", 1.0), (2, 0, "mpl-2.0", 1.0), (3, 0, "mpl-2.0", 1.0)}
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     texts = ODD + [" ".join(prose(i, 5 + i % 50)) for i in range(600)]
     docs = documents(spark, texts)
