@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,31 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases and the label that their occurrence gives.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
-#: Labels and customary notices of widespread licenses.
+#: Terms that are also written as two words.
+SPACED = {"NonCommercial": "Non Commercial", "NoDerivatives": "No Derivatives", "ShareAlike": "Share Alike"}
+
+#: Labels and customary notices of widespread licenses, and the words that name each license, in every
+#: spelling.  Licenses with nearly the same notice are listed too, so that none is taken for another.
 TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("agpl-3.0", "This work is licensed under the GNU Affero General Public License, version 3", "affero general public"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Released under the MIT License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *(
+        (f"cc-by{label}-4.0", f"This work is licensed under a Creative Commons {'-'.join(terms)} 4.0 International License",
+         *map(" ".join, product(*((term.lower(), SPACED.get(term, term).lower()) for term in terms))))
+        for label, terms in [
+            ("", ["Attribution"]),
+            ("-nc", ["Attribution", "NonCommercial"]),
+            ("-nc-nd", ["Attribution", "NonCommercial", "NoDerivatives"]),
+            ("-nc-sa", ["Attribution", "NonCommercial", "ShareAlike"]),
+            ("-nd", ["Attribution", "NoDerivatives"]),
+            ("-sa", ["Attribution", "ShareAlike"]),
+        ]
+    ),
+    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "general public"),
+    ("lgpl-3.0", "This work is licensed under the GNU Lesser General Public License, version 3", "lesser general public"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
 ]
 
 
@@ -70,7 +87,7 @@ def phrase_matches(docs: DataFrame, text_column: str = "text", phrases: list[tup
 
 def template_matches(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    templates: list[tuple[str, str]] = TEMPLATES, percent: int = 80,
+    templates: list[tuple[str, ...]] = TEMPLATES, percent: int = 80,
 ) -> DataFrame:
     """Every place where at least ``percent`` % of a template's distinct words stand close together.
 
@@ -79,16 +96,19 @@ def template_matches(
     begins, ``label``, ``containment`` (0 to 1) and ``block``, the words there in lower case.  Null and
     empty texts have no words; a row that occurs more than once gives its matches once.
 
-    Template words are ordered by how many documents hold them, rarest first.  A place that shares
-    ``need`` words with a template must share one of its first ``size - need + 1`` words, so only the
-    surroundings of those are compared.
+    A template is a label, a notice and the names of its license.  One of the names must stand there,
+    and not as part of a longer name of another license; the notice's words that lead up to the name
+    only count before it, and the notice's first number, its version, must be among the words.
+
+    Where a template has no names, its words are ordered by how many documents hold them, rarest first.
+    A place that shares ``need`` words with it must share one of the first ``size - need + 1``, so
+    those serve as names.  Only the surroundings of each name's rarest word are compared.
     """
     split = docs.select(
         F.col(id_column).alias("owner"),
         F.transform(F.split(lowered(F.col(text_column)), "\n"), words).alias("by_line"),
     )
-    found = {label: re.findall(WORD, text.lower()) for label, text in templates}
-    vocabulary = sorted({w for notice in found.values() for w in notice})
+    vocabulary = sorted({w for _, *texts in templates for text in texts for w in re.findall(WORD, text.lower())})
     if not vocabulary:
         return split.select(
             F.col("owner").alias(id_column), F.lit(0).alias("line"), F.lit("").alias("label"),
@@ -100,27 +120,31 @@ def template_matches(
     )
     # at most one row for each word of the templates
     held = {r["token"]: r["count"] for r in counted.collect()}
-    anchors = []
-    for label, notice in found.items():
-        tokens = sorted(set(notice), key=lambda w: (held.get(w, 0), w))
-        need = -(-percent * len(tokens) // 100)
-        anchors += [(label, need, 2 * len(notice), token, tokens) for token in tokens[:len(tokens) - need + 1]]
-    places = _surroundings(split, sorted({a[3] for a in anchors}), max(a[2] for a in anchors))
+    anchors = _anchors(templates, percent, held)
+    places = _surroundings(split, sorted({a["token"] for a in anchors}), max(a["span"] for a in anchors))
+
+    def stands(name: Column, start: Column) -> Column:
+        return (start >= 1) & (F.slice("around", F.greatest(F.lit(1), start), F.size(name)) == name)
 
     def shared(start: Column) -> Column:
-        return F.size(F.array_intersect(F.slice("around", start, F.col("span")), "notice"))
+        span = F.slice("around", start, F.col("span"))
+        count = F.size(F.array_intersect(F.slice("around", start, F.col("begin") - start), "lead")) + F.size(F.array_intersect(span, "rest"))
+        return F.when(F.size(F.array_intersect(span, "version")) == F.size("version"), count).otherwise(0)
 
-    # of all spans over the anchor, that with the most template words; of equal ones the last, which begins with such a word
-    starts = F.sequence(F.greatest(F.lit(1), F.col("at") - F.col("span") + 1), F.col("at"))
+    # of all spans over the name, that with the most template words; of equal ones the last, which begins with such a word
+    starts = F.sequence(F.greatest(F.lit(1), F.col("begin") + F.size("name") - F.col("span")), F.col("begin"))
     best = F.array_max(F.transform(starts, lambda i: F.struct(shared(i).alias("shared"), i.alias("start"))))
     return (
         places.join(F.broadcast(_anchor_table(docs.sparkSession, anchors)), "token")
-        .where(F.size(F.array_intersect("around", "notice")) >= F.col("need"))
+        .withColumn("begin", F.col("at") - F.col("offset"))
+        .where(stands(F.col("name"), F.col("begin")))
+        .where(~F.exists("longer", lambda other: stands(other["name"], F.col("begin") - other["offset"])))
+        .where(F.size(F.array_intersect("around", F.concat("lead", "rest"))) >= F.col("need"))
         .withColumn("best", best)
         .where(F.col("best.shared") >= F.col("need"))
         .select(
             F.col("owner").alias(id_column), F.get("lines", F.col("best.start") - 1).alias("line"), "label",
-            (F.col("best.shared") / F.size("notice")).alias("containment"),
+            (F.col("best.shared") / (F.size("lead") + F.size("rest"))).alias("containment"),
             F.array_join(F.slice("around", F.col("best.start"), F.col("span")), " ").alias("block"),
         )
         .distinct()
@@ -145,12 +169,37 @@ def _surroundings(split: DataFrame, anchors: list[str], reach: int) -> DataFrame
     return numbered.select("owner", F.inline(places))
 
 
-def _anchor_table(spark: SparkSession, anchors: list[tuple[str, int, int, str, list[str]]]) -> DataFrame:
-    rows = [
-        F.struct(
-            F.lit(label).alias("label"), F.lit(need).alias("need"), F.lit(span).alias("span"), F.lit(token).alias("token"),
-            F.array(*map(F.lit, notice)).alias("notice"),
-        )
-        for label, need, span, token, notice in anchors
-    ]
+def _anchors(templates: list[tuple[str, ...]], percent: int, held: dict[str, int]) -> list[dict]:
+    """For each name of each template the word to look for, and what must stand around it."""
+    rarity = lambda word: (held.get(word, 0), word)
+    named = [(label, re.findall(WORD, text.lower()), [name.split() for name in dict.fromkeys(names)]) for label, text, *names in templates]
+    every = [name for _, _, names in named for name in names]
+    anchors = []
+    for label, notice, names in named:
+        tokens = sorted(set(notice), key=rarity)
+        need = -(-percent * len(tokens) // 100)
+        for name in names or [[token] for token in tokens[:len(tokens) - need + 1]]:
+            lead = set(notice[:notice.index(name[0])]) if names and name[0] in notice else set()
+            token = min(name, key=rarity)
+            anchors.append({
+                "label": label, "need": need, "span": 2 * len(notice), "token": token, "offset": name.index(token), "name": name,
+                "lead": sorted(lead), "rest": sorted(set(notice) - lead), "version": [w for w in notice if w.isdigit()][:1],
+                "longer": [
+                    (i, other) for other in every if names and len(other) > len(name)
+                    for i in range(len(other) - len(name) + 1) if other[i:i + len(name)] == name
+                ],
+            })
+    return anchors
+
+
+def _anchor_table(spark: SparkSession, anchors: list[dict]) -> DataFrame:
+    listed = lambda items: F.array(*map(F.lit, items)).cast("array<string>")
+
+    def column(key: str, value) -> Column:
+        if key == "longer":
+            others = [F.struct(F.lit(i).alias("offset"), listed(name).alias("name")) for i, name in value]
+            return F.array(*others).cast("array<struct<offset:int,name:array<string>>>")
+        return listed(value) if isinstance(value, list) else F.lit(value)
+
+    rows = [F.struct(*(column(key, value).alias(key) for key, value in anchor.items())) for anchor in anchors]
     return spark.range(1).select(F.inline(F.array(*rows)))

@@ -140,6 +140,33 @@ def test_license_notices_may_be_wrapped(spark):
     assert found == {(0, 1, "bsd", 1.0), (2, 0, "mpl-2.0", 1.0), (3, 0, "mpl-2.0", 1.0)}
 
 
+def test_license_notices_are_told_apart(spark):
+    creative = "This work is licensed under a Creative Commons Attribution{} International License"
+    gnu = "This work is licensed under{} the GNU {}General Public License{}"
+    texts = {
+        "Released under the Apache License.": [],
+        "released under the BSD license": [],
+        "Copyright MIT. Released under the BSD license": [],
+        "released " + "word " * 40 + "under mit the " + "word " * 40 + "license": [],
+        "Released under the MIT open source licence": ["mit"],
+        "Released under the MIT License and the Apache License, Version 2.0": ["apache-2.0", "mit"],
+        creative.format(" 4.0"): ["cc-by-4.0"],
+        creative.format(" 3.0"): [],
+        creative.format("-ShareAlike 4.0"): ["cc-by-sa-4.0"],
+        creative.format("-Share Alike 4.0"): ["cc-by-sa-4.0"],
+        creative.format("-NonCommercial 4.0"): ["cc-by-nc-4.0"],
+        creative.format("-NonCommercial-ShareAlike 4.0"): ["cc-by-nc-sa-4.0"],
+        creative.format(" 4.0") + ". " + creative.format("-ShareAlike 4.0"): ["cc-by-4.0", "cc-by-sa-4.0"],
+        gnu.format("", "", ", version 3"): ["gpl-3.0"],
+        gnu.format(" version 3 of", "", ""): ["gpl-3.0"],
+        gnu.format("", "", ", version 2"): [],
+        gnu.format("", "Lesser ", ", version 3"): ["lgpl-3.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["label"]) for r in license_scan.template_matches(docs).collect()}
+    assert {text: sorted(label for j, label in found if j == i) for i, text in enumerate(texts)} == texts
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     texts = ODD + [" ".join(prose(i, 5 + i % 50)) for i in range(600)]
     docs = documents(spark, texts)
