@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
 
 from eventflow.plans import toll_streams
-from eventflow.streaming.vehicle_sessions import read_vehicle_times, start_vehicle_sessions
+from eventflow.streaming.vehicle_sessions import make_handler, read_vehicle_times, start_vehicle_sessions
 
 
-def _stage(df, folder, parts=4):
-    """Write rows in publish order as files the stream takes one per micro-batch."""
+def _stage(df, folder, newest_first, parts=4):
+    """Write rows in publish order as files the stream takes one per micro-batch, from either end."""
     whole = f"{folder}_whole"
     df.orderBy("publish_time", "message_id").coalesce(1).write.parquet(whole)
     table = pq.read_table(whole)
@@ -28,27 +28,62 @@ def _stage(df, folder, parts=4):
     for i in range(parts):
         path = f"{folder}/part-{i}.parquet"
         pq.write_table(table.slice(i * step, step), path)
-        os.utime(path, (start + i, start + i))
+        taken = start + (parts - i if newest_first else i)
+        os.utime(path, (taken, taken))
     return folder
 
 
-def test_closed_sessions_equal_the_replay(spark, small):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_sessions_equal_the_replay_in_any_order_of_arrival(spark, small, newest_first):
     root = tempfile.mkdtemp(prefix="vehicle-sessions-")
     entries = toll_streams.valid_entries(spark, small).drop("watermark", "toll")
     exits = toll_streams.valid_exits(spark, small).drop("watermark")
-    entry_stream = spark.readStream.schema(entries.schema).option("maxFilesPerTrigger", 1).parquet(
-        _stage(entries, f"{root}/entries"))
-    exit_stream = spark.readStream.schema(exits.schema).option("maxFilesPerTrigger", 1).parquet(
-        _stage(exits, f"{root}/exits"))
-    start_vehicle_sessions(entry_stream, exit_stream, f"{root}/out").awaitTermination()
-    streamed = read_vehicle_times(spark, f"{root}/out")
-    last_publish = entries.select("publish_time").unionByName(exits.select("publish_time")).agg(F.max("publish_time")).first()[0]
-    final_watermark = last_publish - dt.timedelta(minutes=1)
-    closed = toll_streams.stream_vehicle_times(spark, small).where(
-        F.col("created_at") + F.expr("INTERVAL 1 MILLISECOND") <= F.lit(final_watermark)
+    entry_stream, exit_stream = (
+        spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(_stage(rows, f"{root}/{name}", newest_first))
+        for name, rows in (("entries", entries), ("exits", exits))
     )
-    assert streamed.count() == closed.count() > 0
-    assert streamed.exceptAll(closed).count() == 0
+    query = start_vehicle_sessions(entry_stream, exit_stream, f"{root}/out")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 4
+    streamed = read_vehicle_times(spark, f"{root}/out", ended=True)
+    replay = toll_streams.stream_vehicle_times(spark, small)
+    assert streamed.count() == replay.count() > 0
+    assert streamed.exceptAll(replay).count() == 0
+
+
+class HeldState:
+    """State of one key, without a stream."""
+
+    def __init__(self):
+        self.get, self.exists, self.hasTimedOut, self.clock, self.timeout = None, False, False, 0, None
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def remove(self):
+        self.get, self.exists = None, False
+
+    def getCurrentWatermarkMs(self):
+        return self.clock
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.clock
+        self.timeout = at
+
+
+def test_a_session_closes_on_the_arrival_clock():
+    minute = 60_000_000
+    handle, state = make_handler(10 * minute), HeldState()
+
+    def arrive(message, side, time, arrived):
+        row = {"publish_us": time, "message_id": message, "t_us": time, "side": side, "value_us": time, "arrived_us": arrived}
+        return pd.concat(handle(("1", "A"), iter([pd.DataFrame([row])]), state))
+
+    assert arrive("b", "exit", 105 * minute, 500 * minute).empty
+    assert arrive("a", "entry", 100 * minute, 501 * minute).empty
+    state.hasTimedOut, state.clock = True, state.timeout + 1
+    closed = pd.concat(handle(("1", "A"), iter([]), state))
+    assert closed.values.tolist() == [["1", "A", "pair", 115 * minute, 100 * minute, 105 * minute]] and not state.exists
 
 
 def test_stateful_query_over_message_streams(spark, small):
@@ -56,11 +91,5 @@ def test_stateful_query_over_message_streams(spark, small):
 
     streamed = streams.stream_vehicle_times_state(spark, small)
     replay = toll_streams.stream_vehicle_times(spark, small)
-    entries, exits = toll_streams.valid_entries(spark, small), toll_streams.valid_exits(spark, small)
-    last_publish = entries.select("publish_time").unionByName(exits.select("publish_time")).agg(F.max("publish_time")).first()[0]
-    # The stream's watermark is a minute behind the last message; sessions it has passed are surely closed.
-    surely_closed = replay.where(
-        F.col("created_at") + F.expr("INTERVAL 1 MILLISECOND") <= F.lit(last_publish - dt.timedelta(minutes=1))
-    )
+    assert streamed.count() == replay.count() > 0
     assert streamed.exceptAll(replay).count() == 0
-    assert surely_closed.exceptAll(streamed).count() == 0
