@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from eventflow.llm import decontaminate, license_scan, ngram_join, quality_rules, token_counts, toxicity
 from eventflow.llm.hilbert_shards import assign_shards, hilbert_index
 from eventflow.llm.source_mix import mix_sources, share_targets
@@ -59,6 +60,16 @@ def test_links_of_an_empty_table(spark):
     assert ngram_join.link_documents(documents(spark, ["x"]).limit(0)).collect() == []
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(prose(i)) for i in range(4))
+    rows = [(1, a), (1, b), (2, a + " end"), (None, c), (None, c + " end"), (None, d), (3, d), (4, None), (4, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    without_id = [text for i, text in kept if i is None]
+    assert len(without_id) == 1 and without_id[0].startswith(c)
+    assert sorted((r for r in kept if r[0]), key=str) == sorted([(1, a), (1, b), (3, d), (4, None), (5, None)], key=str)
+
+
 def test_quality_measures_and_verdicts(spark):
     def expected(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
