@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.chat_format import format_conversations, parse_formatted, trained_text
 from eventflow.llm.decontaminate import find_passages
+from eventflow.llm.hard_negatives import mine_negatives
 from eventflow.llm.hilbert_shards import assign_shards
 from eventflow.llm.license_scan import phrase_matches, template_matches
+from eventflow.llm.merkle_manifest import HEIGHT, folded, prove_rows, record_digest, siblings
 from eventflow.llm.ngram_join import link_documents
 from eventflow.llm.quality_rules import judge_quality
+from eventflow.llm.secret_scan import find_secrets
 from eventflow.llm.source_mix import mix_sources
 from eventflow.llm.token_counts import count_tokens, read_vocabulary
 from eventflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -142,3 +145,31 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             F.char_length("formatted").cast("long").alias("formatted_chars"),
         )
     )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector, other-label vectors that score almost as high as each of its nearest same-label ones."""
+    return mine_negatives(vectors, "id % 100 = 0")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the plain notations, and the places of all."""
+    docs = find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    plain = ["assign", "access", "hex"]
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return docs.select(
+        "doc_id", *[count(kind) for kind in plain],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"), listed("secrets").alias("spans"),
+    )
+
+
+def manifest_proofs(docs: DataFrame, height: int = HEIGHT) -> DataFrame:
+    """Each document's proof in the tree over all documents, and whether its text as ``received`` still leads to the root."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", record_digest(*fields, "text").alias("leaf"), record_digest(*fields, "received").alias("received_leaf"))
+    proved = prove_rows(leaves, "leaf", "source", "doc_id", height)
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded(F.col("received_leaf"), F.col("proof")).alias("folded_root"), "source",
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
