@@ -90,7 +90,7 @@ def _prove(nodes: DataFrame, height: int) -> DataFrame:
     """``nodes`` (tree, place, total, digest and others) with ``root``, that of their tree, and ``proof``."""
     size = FANOUT ** height
     block = F.floor(F.col("place") / size)
-    schema = T.StructType([*nodes.schema.fields, T.StructField("proof", T._parse_datatype_string(PROOF)), T.StructField("root", T.StringType())])
+    schema = T.StructType([*nodes.schema.fields, T.StructField("proof", T.DataType.fromDDL(PROOF)), T.StructField("root", T.StringType())])
     proved = materialize(nodes.groupBy("tree", block.alias("block")).applyInArrow(lambda rows: _prove_block(rows, height), schema), "subtrees")
     if (proved.agg(F.max("total")).first()[0] or 0) <= size:
         return proved
