@@ -1,7 +1,7 @@
 """Command line: run the daily batch job, the continuous job, or one named job.
 
     python -m eventflow batch --tables DIR --out DIR --date 2026-03-04
-    python -m eventflow streaming --tables DIR --out DIR [--date 2026-03-03]
+    python -m eventflow streaming --tables DIR --out DIR [--date 2026-03-03] [--every "1 minute"]
     python -m eventflow query NAME --tables DIR --out DIR
 
 ``query`` runs one job of ``eventflow.plans`` (module.function, e.g.
@@ -27,10 +27,11 @@ def main(argv: list[str] | None = None) -> int:
     batch.add_argument("--tables", required=True)
     batch.add_argument("--out", required=True)
     batch.add_argument("--date", required=True)
-    streaming = sub.add_parser("streaming", help="run the continuous job over every message available now")
+    streaming = sub.add_parser("streaming", help="run the continuous job, by default over every message available now")
     streaming.add_argument("--tables", required=True)
     streaming.add_argument("--out", required=True)
     streaming.add_argument("--date", default=None, help="effective date of the registry snapshot, by default today")
+    streaming.add_argument("--every", default=None, help="keep running, with a micro-batch at this interval")
     query = sub.add_parser("query", help="run one job and write its result as Parquet")
     query.add_argument("name", help="module.function under eventflow.plans")
     query.add_argument("--tables", required=True)
@@ -44,11 +45,14 @@ def main(argv: list[str] | None = None) -> int:
         for name, path in run_toll_batch_job(spark, args.tables, args.out, args.date).items():
             print(f"{name}\t{path}")
     elif args.command == "streaming":
-        from eventflow.streaming.job import run_toll_streaming_job
+        from eventflow.streaming.job import TollJob
 
-        written = run_toll_streaming_job(spark, args.tables, args.out, args.date or date.today().isoformat())
-        for name, path in written.items():
-            print(f"{name}\t{path}")
+        job = TollJob(spark, args.tables, args.out, args.date or date.today().isoformat())
+        if args.every:
+            job.start(args.every)
+            spark.streams.awaitAnyTermination()
+        else:
+            job.run_available()
     else:
         module_name, _, function_name = args.name.rpartition(".")
         job = getattr(importlib.import_module(f"eventflow.plans.{module_name}"), function_name)

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.arrival import ARRIVAL_ORDER, arrival_blocks, running_max_before, with_arrival_order
-from eventflow.operators.session_state import replay_sessions
 from eventflow.operators.sessions import activity_sessions, assign_sessions
-from eventflow.sources.tables import read_table
+from eventflow.schemas import ACTIVITY, ACTIVITY_ARRIVAL
+from eventflow.session import work_dir
+from eventflow.sources.tables import read_table, table_path
+from eventflow.streaming.activity_sessions import read_early_results, read_sessions, start_early_results, start_sessions
+from eventflow.streaming.sources import file_stream
 
 GAP = timedelta(minutes=10)
 LATENESS = timedelta(minutes=5)
@@ -90,62 +92,59 @@ def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("session_date", F.inline(F.array(*steps)))
 
 
-def streamed_members(spark: SparkSession, tables_dir: str, lateness: timedelta) -> DataFrame:
-    """Kept activities with their final session and emission timing."""
-    ordered = with_arrival_order(activities(spark, tables_dir))
-    marked = running_max_before(ordered, "event_time", "watermark")
-    return replay_sessions(
-        marked, ["user"], "event_time", "watermark", ARRIVAL_ORDER, arrival_blocks(), GAP, lateness
-    )
+def streamed_sessions(
+    spark: SparkSession, source_path: str, root: str, lateness: timedelta, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Sessions of an activity stream in its order of arrival, as far as it has come; running again on ``root`` goes on.
+
+    One row for each session and timing, with its activities in ``items``.
+    """
+    stream = file_stream(spark, source_path, ACTIVITY, max_files_per_trigger)
+    start_sessions(stream, root, GAP, lateness).awaitTermination()
+    return read_sessions(spark, root, GAP, lateness)
+
+
+def _streamed(spark: SparkSession, tables_dir: str, lateness: timedelta) -> DataFrame:
+    return streamed_sessions(spark, table_path(tables_dir, "activities"), work_dir(spark, "activity-sessions"), lateness)
+
 
+def _names(items: Column) -> Column:
+    return F.transform(items, lambda i: i["activity"]).alias("activities")
 
-def _sorted_activities():
-    items = F.array_sort(F.collect_list(F.struct(F.col("event_time").alias("t"), F.col("activity").alias("a"))))
-    return F.transform(items, lambda x: x["a"]).alias("activities")
+
+def _whole(sessions: DataFrame) -> DataFrame:
+    """One row for each session, over both timings."""
+    return sessions.groupBy("user", "session_start", "session_end").agg(_names(F.array_sort(F.flatten(F.collect_list("items")))))
 
 
 def sessions_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions emitted once when the watermark passes their end; expired rows dropped."""
-    members = streamed_members(spark, tables_dir, timedelta(0))
-    return members.groupBy("user", "session_start", "session_end").agg(_sorted_activities())
+    return _streamed(spark, tables_dir, timedelta(0)).select("user", "session_start", "session_end", _names(F.col("items")))
 
 
 def sessions_late_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time and late emissions per final session, each with only its new activities."""
-    members = streamed_members(spark, tables_dir, LATENESS)
-    return members.groupBy("user", "session_start", "session_end", "timing").agg(_sorted_activities()).select(
-        "user", "session_start", "session_end", "timing", "activities"
-    )
+    return _streamed(spark, tables_dir, LATENESS).select("user", "session_start", "session_end", "timing", _names(F.col("items")))
 
 
 def sessions_late_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest emission of every final session: all its kept activities."""
-    members = streamed_members(spark, tables_dir, LATENESS)
-    return members.groupBy("user", "session_start", "session_end").agg(_sorted_activities())
+    return _whole(_streamed(spark, tables_dir, LATENESS))
+
 
+EARLY_LIMITS = {"gap": GAP, "lateness": timedelta(minutes=10), "delay": timedelta(minutes=1), "behind": timedelta(minutes=1)}
 
-EARLY_LATENESS = timedelta(minutes=10)
-EARLY_BATCH_ROWS = 1_000
 
+def early_results(spark: SparkSession, source_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Results of the sessions of an arrival stream, as far as it has come; running again on ``root`` goes on."""
+    stream = file_stream(spark, source_path, ACTIVITY_ARRIVAL, max_files_per_trigger)
+    start_early_results(stream, root, **EARLY_LIMITS).awaitTermination()
+    return read_early_results(spark, root, **EARLY_LIMITS)
 
-def sessions_early_results(spark: SparkSession, tables_dir: str, batch_rows: int = EARLY_BATCH_ROWS) -> DataFrame:
-    """Accumulating session panes: early after each micro-batch with new activity, then on time and late.
 
-    A micro-batch is a run of ``batch_rows`` arrivals, standing for the
-    trigger interval; lateness is 10 minutes.  One row per pane with the
-    session's bounds at that moment and all its activities so far.
+def sessions_early_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's provisional results a minute after new activity, then those on time and late.
+
+    Every result restates all activities of its session so far.  Activities count up to 10 minutes late.
     """
-    from eventflow.operators.arrival import ARRIVAL_ROW
-    from eventflow.operators.session_panes import replay_session_panes
-
-    ordered = with_arrival_order(activities(spark, tables_dir))
-    marked = running_max_before(ordered, "event_time", "watermark")
-    batched = marked.withColumn("micro_batch", F.floor(F.col(ARRIVAL_ROW) / F.lit(batch_rows)).cast("bigint"))
-    batch_marks = batched.groupBy("_arrival_file", "micro_batch").agg(F.max("event_time").alias("_batch_max"))
-    upto = Window.orderBy("_arrival_file", "micro_batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    batch_marks = batch_marks.withColumn("batch_watermark", F.max("_batch_max").over(upto)).drop("_batch_max")
-    with_marks = batched.join(batch_marks, ["_arrival_file", "micro_batch"])
-    return replay_session_panes(
-        with_marks, ["user"], "event_time", "activity", "watermark", "micro_batch", "batch_watermark",
-        list(ARRIVAL_ORDER), arrival_blocks(), GAP, EARLY_LATENESS,
-    )
+    return early_results(spark, table_path(tables_dir, "activity_arrivals"), work_dir(spark, "early-results"))

@@ -11,12 +11,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.functions.text import tokens
 from eventflow.functions.time import stamp_before, tumbling_window
 from eventflow.operators import late
-from eventflow.operators.arrival import running_max_before, with_arrival_order
-from eventflow.sources.tables import read_table
+from eventflow.operators.arrival import with_arrival_order
+from eventflow.schemas import TEXT_LINE
+from eventflow.session import work_dir
+from eventflow.sources.tables import read_table, table_path
+from eventflow.streaming.carry import MicroBatch, arrival_watermark
+from eventflow.streaming.sources import file_stream
+from eventflow.streaming.window_totals import SOURCE, Totals, read_window_totals, start_window_totals
 
 WINDOW = timedelta(minutes=1)
 LATENESS = timedelta(seconds=30)
@@ -87,37 +93,47 @@ def result_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def classified_words(spark: SparkSession, tables_dir: str, lateness: timedelta) -> DataFrame:
-    """Token occurrences with their window and timing against the arrival watermark."""
-    ordered = with_arrival_order(lines(spark, tables_dir))
-    marked = running_max_before(ordered, "event_time", "watermark")
-    win = tumbling_window(F.col("event_time"), WINDOW)
-    timed = marked.select(
-        "event_time", "line", win.alias("window"), late.classify(F.col("watermark"), win.end, lateness).alias("timing")
-    ).where(F.col("timing") != late.DROPPED)
-    return words(timed)
+def streamed_totals(lateness: timedelta) -> Totals:
+    return Totals({"word": T.StringType()}, {"count": (T.LongType(), "sum")}, lateness)
+
+
+def counted_words(lateness: timedelta):
+    """A micro-batch's counts per word, window and timing against the watermark at each line's arrival."""
+    def count(batch: MicroBatch) -> DataFrame:
+        win = tumbling_window(F.col("event_time"), WINDOW)
+        timed = arrival_watermark(batch).select(
+            "line", win.end.alias("window_end"), late.classify(F.col("watermark"), win.end, lateness).alias("timing")
+        )
+        return words(timed.where(F.col("timing") != late.DROPPED)).groupBy("word", "window_end", "timing").count()
+
+    return count
+
+
+def stream_word_counts(
+    spark: SparkSession, source_path: str, root: str, lateness: timedelta, max_files_per_trigger: int | None = None
+) -> dict[str, DataFrame]:
+    """Count the lines of a stream in their order of arrival, as far as it has come; running again on ``root`` goes on."""
+    stream = with_arrival_order(file_stream(spark, source_path, TEXT_LINE, max_files_per_trigger)).withColumns(
+        {"source": F.lit(SOURCE), "clock_us": F.unix_micros("event_time")}
+    )
+    start_window_totals(stream, root, streamed_totals(lateness), counted_words(lateness)).awaitTermination()
+    return read_window_totals(spark, root, streamed_totals(lateness), ended=True)
+
+
+def _streamed(spark: SparkSession, tables_dir: str, lateness: timedelta) -> dict[str, DataFrame]:
+    return stream_word_counts(spark, table_path(tables_dir, "text_lines"), work_dir(spark, "word-counts"), lateness)
 
 
 def tumbling_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window counted once, from the rows that arrived before the watermark passed it."""
-    kept = classified_words(spark, tables_dir, timedelta(0))
-    return kept.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count")).select(
-        stamp_before(F.col("window.end")).alias("created_at"), "word", "count"
-    )
+    return _streamed(spark, tables_dir, timedelta(0))["results"].select("created_at", "word", "count")
 
 
 def tumbling_late_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time counts, then counts over only the late rows (30 seconds of lateness)."""
-    kept = classified_words(spark, tables_dir, LATENESS)
-    return kept.groupBy("window", "word", "timing").agg(F.count(F.lit(1)).alias("count")).select(
-        stamp_before(F.col("window.end")).alias("created_at"), "word", "timing", "count"
-    )
+    return _streamed(spark, tables_dir, LATENESS)["results"].select("created_at", "word", "timing", "count")
 
 
 def tumbling_late_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrected running totals per word and window, with the on-time part."""
-    kept = classified_words(spark, tables_dir, LATENESS)
-    return kept.groupBy("window", "word").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.count(F.when(F.col("timing") == late.ON_TIME, 1)).alias("on_time_count"),
-    ).select(stamp_before(F.col("window.end")).alias("created_at"), "word", "count", "on_time_count")
+    return _streamed(spark, tables_dir, LATENESS)["totals"].select("created_at", "word", "count", "on_time_count")

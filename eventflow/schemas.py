@@ -55,6 +55,9 @@ REGISTRATION = _struct(
 # --- other event tables ----------------------------------------------------
 TEXT_LINE = _struct(("event_time", TS), ("line", S))
 ACTIVITY = _struct(("event_time", TS), ("user", S), ("activity", S))
+ACTIVITY_ARRIVAL = _struct(
+    ("arrival_id", T.LongType()), ("arrival_time", TS), ("event_time", TS), ("user", S), ("activity", S)
+)
 
 # --- table and file round-trip sample ---------------------------------------
 TYPED_SAMPLE = _struct(
@@ -75,6 +78,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "registration_messages": (MESSAGE, ("message_id", "publish_time", "payload")),
     "text_lines": (TEXT_LINE, ("event_time", "line")),
     "activities": (ACTIVITY, ("event_time", "user", "activity")),
+    "activity_arrivals": (ACTIVITY_ARRIVAL, ("arrival_id", "arrival_time", "event_time", "user", "activity")),
     "typed_samples": (
         TYPED_SAMPLE,
         tuple(f.name for f in TYPED_SAMPLE.fields if f.name not in TYPED_SAMPLE_OPTIONAL),

@@ -7,7 +7,7 @@ figures per booth, window and timing are appended, keyed by batch id.  The
 statistics table is the merge of all partials: counts and sums add, first
 and last entries combine.  Because every partial is exact for its rows and
 the merge is associative, the table does not depend on how the stream was
-cut into batches, and a replayed batch overwrites its own partials.
+cut into batches, and a batch that is run again does not repeat its partials.
 """
 
 from __future__ import annotations
@@ -72,20 +72,12 @@ def start_booth_stats(
     return writer.start()
 
 
-def _merge(parts: DataFrame, keys: list[str]) -> DataFrame:
-    return parts.groupBy(*keys).agg(
-        F.sum("count").cast("bigint").alias("count"), F.sum("total_toll").alias("total_toll"),
-        F.min("first_entry_time").alias("first_entry_time"), F.max("last_entry_time").alias("last_entry_time"),
-    ).withColumn("created_at", stamp_before(F.col("window_end")))
-
-
 def read_booth_stats(spark: SparkSession, root: str) -> DataFrame:
     """On-time rows and merged late deltas per booth, window and timing."""
-    merged = _merge(read_batches(spark, f"{root}/partials", PARTIAL_SCHEMA), ["id", "window_end", "timing"])
-    return merged.select("created_at", "id", "timing", "count", "total_toll", "first_entry_time", "last_entry_time")
-
-
-def read_corrected_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The upserted table: one row per booth and window over on-time and late entries."""
-    merged = _merge(read_batches(spark, f"{root}/partials", PARTIAL_SCHEMA), ["id", "window_end"])
-    return merged.select("created_at", "id", "count", "total_toll", "first_entry_time", "last_entry_time")
+    merged = read_batches(spark, f"{root}/partials", PARTIAL_SCHEMA).groupBy("id", "window_end", "timing").agg(
+        F.sum("count").cast("bigint").alias("count"), F.sum("total_toll").cast(MONEY).alias("total_toll"),
+        F.min("first_entry_time").alias("first_entry_time"), F.max("last_entry_time").alias("last_entry_time"),
+    )
+    return merged.select(
+        stamp_before(F.col("window_end")).alias("created_at"), "id", "timing", "count", "total_toll", "first_entry_time", "last_entry_time"
+    )

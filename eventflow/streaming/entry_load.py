@@ -4,7 +4,7 @@ Each message goes to exactly one place: the table, the rows that the table
 refused (whole, with the reason), or the messages that could not be parsed
 (bytes, attributes and reason).  The last two are also counted as IO
 diagnostics per 10-minute window.  All four outputs are keyed by batch id, so
-a replayed batch overwrites its own rows.
+a batch that is run again does not repeat its rows.
 """
 
 from __future__ import annotations

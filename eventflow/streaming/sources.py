@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.schemas import MESSAGE
-from eventflow.sources.messages import attribute
 
 REDELIVERY_HORIZON = "30 minutes"
 
 
 def stream_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file through a glob."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return path + "*"
-    return path
+    """A path the file stream source accepts, which takes a single file only as a pattern: here one that fits nothing else."""
+    return f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None):
@@ -48,16 +43,3 @@ def first_arrivals(messages: DataFrame, key: Column, horizon: str = REDELIVERY_H
         .dropDuplicatesWithinWatermark(["_dedup_key"])
         .drop("_dedup_key", "_arrived")
     )
-
-
-def dedup_by_id_attribute(messages: DataFrame, name: str = "id", horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop republished copies of streamed messages sharing the id attribute.
-
-    Copies arrive within ``horizon`` of the first; ids are remembered that
-    long.  Messages without the attribute are kept once per
-    message id.
-    """
-    key = F.coalesce(
-        F.concat(F.lit("a:"), attribute(name)), F.concat(F.lit("m:"), F.col("message_id").cast("string"))
-    )
-    return first_arrivals(messages, key, horizon)

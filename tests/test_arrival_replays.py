@@ -10,6 +10,7 @@ import pytest
 
 from eventflow.plans import activity, words
 from tests import brute
+from tests.pieces import deal
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -82,3 +83,26 @@ def test_sessions_late_deltas_and_totals_match_record_at_a_time(spark, folder):
     got = {(r["user"], r["session_start"], r["session_end"], tuple(r["activities"]))
            for r in activity.sessions_late_totals(spark, folder).collect()}
     assert got == want
+
+
+def test_streams_cut_into_batches_and_restarted_match_record_at_a_time(spark, small, tmp_path):
+    lateness = dt.timedelta(seconds=30)
+    lines, log = (str(tmp_path / f"{name}.parquet") for name in ("text_lines", "activities"))
+    for numbers in ([0, 1], [2, 3]):  # the second run goes on where the first one stopped
+        deal(f"{small}/text_lines.parquet", lines, 4, numbers)
+        deal(f"{small}/activities.parquet", log, 4, numbers)
+        counts = words.stream_word_counts(spark, lines, f"{tmp_path}/words", lateness, max_files_per_trigger=1)
+        sessions = activity.streamed_sessions(spark, log, f"{tmp_path}/sessions", dt.timedelta(minutes=5), max_files_per_trigger=1)
+    on, late = _word_counts(pq.read_table(f"{small}/text_lines.parquet").to_pylist(), lateness)
+    got = {(r["created_at"], r["word"], r["timing"]): r["count"] for r in counts["results"].collect()}
+    assert got == {(*k, "on_time"): v for k, v in on.items()} | {(*k, "late"): v for k, v in late.items()}
+    got = {(r["created_at"], r["word"]): (r["count"], r["on_time_count"]) for r in counts["totals"].collect()}
+    assert got == {k: (on[k] + late[k], on[k]) for k in set(on) | set(late)}
+    want = {
+        (u, s, e, timing, _names(items))
+        for u, s, e, emitted, _ in brute.streamed_sessions(_activity_rows(small), dt.timedelta(minutes=10), dt.timedelta(minutes=5))
+        for timing, items in emitted.items() if items
+    }
+    assert want == {
+        (r["user"], r["session_start"], r["session_end"], r["timing"], tuple(i["activity"] for i in r["items"])) for r in sessions.collect()
+    }

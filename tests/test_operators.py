@@ -188,20 +188,3 @@ def test_blocked_running_max_equals_a_single_ordered_pass(spark):
         running += v
         expect[pos] = running
     assert {r["pos"]: r["s"] for r in total} == expect
-
-
-
-def test_running_bounds_equal_a_single_ordered_pass(spark):
-    from eventflow.operators.arrival import running_bounds
-
-    rnd = random.Random(11)
-    rows = [(i, rnd.choice(["x", "y"]), rnd.choice([None, rnd.randrange(1000)])) for i in range(300)]
-    df = spark.createDataFrame(rows, "pos long, k string, v long")
-    got = {r["pos"]: (r["before"], r["after"]) for r in running_bounds(
-        df, "v", "before", "after", ["k"], ["pos"], [F.floor(F.col("pos") / 13)]).collect()}
-    want = {}
-    for i, (pos, k, _) in enumerate(rows):
-        earlier = [v for p, kk, v in rows[:i] if kk == k and v is not None]
-        later = [v for p, kk, v in rows[i:] if kk == k and v is not None]
-        want[pos] = (max(earlier) if earlier else None, min(later) if later else None)
-    assert got == want

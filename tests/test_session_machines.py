@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import functions as F
-
-from eventflow.operators.session_panes import panes
-from eventflow.operators.session_state import assign, replay_sessions
+from eventflow.operators.session_state import assign, sessions_in_order
+from eventflow.plans import activity
+from eventflow.streaming.activity_sessions import session_results
+from tests.pieces import deal
 
 MIN = 60_000_000
 
@@ -33,19 +34,31 @@ def test_rows_past_their_gap_are_dropped_without_lateness():
     assert out[0][:2] == (m(0), m(11.5)) and out[3][:2] == (m(9.5), m(19.5))
 
 
-def test_early_on_time_and_late_panes_accumulate():
-    # rows 0..5 a minute apart, two per micro-batch; then the watermark at 20:00 and rows at 06:00 and 07:00
-    times = [m(i) for i in range(6)] + [m(6), m(7)]
-    marks = [None, m(0), m(1), m(2), m(3), m(4), m(20), m(20)]
-    batches = [0, 0, 1, 1, 2, 2, 3, 4]
-    batch_marks = [m(1), m(1), m(3), m(3), m(5), m(5), m(20), m(20)]
-    got = [(timing, end, len(members)) for _, end, timing, _, members in panes(times, marks, batches, batch_marks, m(10), m(10))]
-    assert got == [
-        ("early", m(11), 2), ("early", m(13), 4), ("early", m(15), 6),
-        ("on_time", m(15), 6), ("late", m(16), 7), ("late", m(17), 8),
+def test_provisional_on_time_and_late_results_accumulate():
+    # an activity a minute, then two that arrive after the session's end
+    arrived = [m(i) for i in range(6)] + [m(20), m(20)]
+    rows = [(m(i), str(i), a, i, True) for i, a in enumerate(arrived)]
+    found = [
+        (timing, fired, start, end, [item[1] for item in items])
+        for fired, timing, start, end, items in session_results(rows, -math.inf, math.inf, m(10), m(10), m(1), 0)
+    ]
+    upto = lambda n: [str(i) for i in range(n)]
+    assert found == [
+        ("early", m(1), 0, m(11), upto(2)), ("early", m(3), 0, m(13), upto(4)), ("early", m(5), 0, m(15), upto(6)),
+        ("on_time", m(15), 0, m(15), upto(6)), ("late", m(20), 0, m(16), upto(7)), ("late", m(20), 0, m(17), upto(8)),
     ]
 
 
+def test_provisional_results_do_not_depend_on_batches(spark, small, tmp_path):
+    whole = activity.sessions_early_results(spark, small)
+    pieces = str(tmp_path / "activity_arrivals.parquet")
+    for numbers in ([0, 1], [2, 3]):  # the second run goes on where the first one stopped
+        deal(f"{small}/activity_arrivals.parquet", pieces, 4, numbers)
+        cut = activity.early_results(spark, pieces, f"{tmp_path}/out", max_files_per_trigger=1)
+    assert {r["timing"] for r in whole.select("timing").distinct().collect()} == {"early", "on_time", "late"}
+    assert sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
+
+
 def test_a_long_unbroken_session_costs_no_more_per_row():
     n = 100_000
     out = assign([m(i) for i in range(n)], [None, *(m(i) for i in range(n - 1))], m(10), m(5))
@@ -56,15 +69,14 @@ def test_sessions_longer_than_a_batch_and_times_of_the_last_year_stay_exact(spar
     last = 253_402_300_000_000_001
     rows = [("a", i, i * MIN) for i in range(50)] + [("c", 1, last), ("b", 1, 0), ("b", 2, m(30))]
     df = spark.createDataFrame(rows, "key string, place long, t long").selectExpr(
-        "key", "place", "timestamp_micros(t) as time", "timestamp_micros(if(place = 0, null, t - 60000000)) as mark", "t"
+        "key", "place", "t as t_us", "if(place = 0, null, t - 60000000) as w_us"
     )
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        found = replay_sessions(df, ["key"], "time", "mark", ["place"], [F.lit(0)], timedelta(minutes=10))
-        got = found.selectExpr("key", "unix_micros(session_start)", "unix_micros(session_end)", "unix_micros(time) = t").collect()
+        got = sessions_in_order(df, ["key"], ["place"], timedelta(minutes=10)).select("key", "start_us", "end_us").collect()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
     assert sorted(map(tuple, got), key=str) == sorted(
-        [("a", 0, m(59), True)] * 50 + [("c", last, last + m(10), True), ("b", 0, m(10), True), ("b", m(30), m(40), True)], key=str
+        [("a", 0, m(59))] * 50 + [("c", last, last + m(10)), ("b", 0, m(10)), ("b", m(30), m(40))], key=str
     )
