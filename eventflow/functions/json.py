@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _literal_number(text: Column, name: str, value: Column) -> Column:
-    """The literal text of a numeric field whose parsed value is ``value``, or null.
+# A string with the colon after it if it is a name, a bracket, or a number
+_TOKEN = r'''"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:?|[{}\[\]]|-?\d[-+.eE\d]*+'''
 
-    Nested objects may hold fields of the same name, so only a literal of equal value counts.
-    """
-    pattern = r'"' + name + r'"\s*:\s*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-    literals = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
-    return F.get(F.filter(literals, lambda x: x.try_cast("double") == value.try_cast("double")), F.lit(0))
+
+def _literal_number(text: Column, name: str) -> Column:
+    """The literal text of a number that is a field of the outermost object, or null; nested fields don't count."""
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("named"), F.lit(None).cast("string").alias("number"))
+
+    def read(state: Column, token: Column) -> Column:
+        inside = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        number = F.when(state["named"] & token.rlike(r"^[-\d]"), token).otherwise(state["number"])
+        named = (state["depth"] == 1) & token.startswith(f'"{name}"') & token.endswith(":")
+        return F.struct((state["depth"] + inside).alias("depth"), named.alias("named"), number.alias("number"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), start, read)["number"]
 
 
 def _whole_json(text: Column) -> Column:
@@ -60,7 +67,7 @@ def with_json_text_fields(df: DataFrame, text: Column, fields: Sequence[str], ok
         kind = F.col(f"_json_kind_{name}")
         as_text = F.variant_get("_json_value", f"$.{name}", "string")
         value = F.when(kind.isin("STRING", "BOOLEAN"), as_text).otherwise(
-            F.coalesce(_literal_number(F.col("_json_text"), name, as_text), as_text)
+            F.coalesce(_literal_number(F.col("_json_text"), name), as_text)
         )
         values.append(F.when(F.col(ok_col), value).alias(name))
     keep = [c for c in df.columns if c not in fields]

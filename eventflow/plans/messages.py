@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from eventflow.functions.time import stamp_before, tumbling_window
 from eventflow.operators import windows
 from eventflow.operators.arrival import with_arrival_order
-from eventflow.operators.split import split_valid_rejected as split
+from eventflow.operators.split import REJECTED, VALID, read_split, write_split
 from eventflow.operators.sets import history_with_updates as snapshot_with_updates
+from eventflow.session import work_dir
 from eventflow.sources import messages as msg
 from eventflow.sources.tables import read_table
 from eventflow.toll import lateness, records, rules, stats
@@ -74,12 +75,12 @@ def registration_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_valid_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each decoded exit message routed to exactly one of two branches."""
-    decoded = toll_messages.exit_decode(messages(spark, tables_dir, "exit"))
-    valid, rejected = split(decoded)
-    return valid.select("message_id", F.lit("valid").alias("branch"), "error").unionByName(
-        rejected.select("message_id", F.lit("rejected").alias("branch"), "error")
-    )
+    """Each decoded exit message routed to exactly one of two outputs, which one pass writes."""
+    decoded = toll_messages.exit_decode(messages(spark, tables_dir, "exit")).select(*EXIT_DECODE_COLUMNS)
+    root = work_dir(spark, "exit-messages")
+    write_split(decoded, root)
+    outputs = [read_split(spark, root, decoded.schema, branch).select("message_id", "branch", "error") for branch in (VALID, REJECTED)]
+    return reduce(DataFrame.unionByName, outputs)
 
 
 def domain_rejections(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -24,6 +24,7 @@ from eventflow.sources.tables import (
     scan_table,
     sql_source as typed_sql_source,
 )
+from eventflow.streaming.publish import publish, read_published
 
 SAMPLE_COLUMNS = ", ".join(TYPED_SAMPLE.fieldNames())
 REQUIRED = TABLES["typed_samples"][1]
@@ -120,17 +121,24 @@ def table_write_if_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- JSON messages and files --------------------------------------------------------------
 
 
-def published_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_messages(samples: DataFrame) -> DataFrame:
     """Each sample as a JSON message with id and ts (epoch milliseconds) attributes."""
-    return to_messages(
-        table_scan(spark, tables_dir), id_attribute="id", id_col="id",
-        timestamp_attribute="ts", timestamp_col="instant_field",
-    )
+    return to_messages(samples, id_attribute="id", id_col="id", timestamp_attribute="ts", timestamp_col="instant_field")
+
+
+def published_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The samples published to a destination of their own, and read back."""
+    destination = work_dir(spark, "samples-topic")
+    publish(table_scan(spark, tables_dir), sample_messages, destination)
+    return read_published(spark, destination)
 
 
 def json_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published messages: attribute id, attribute ts and the payload text."""
-    messages = published_samples(spark, tables_dir)
+    return message_texts(published_samples(spark, tables_dir))
+
+
+def message_texts(messages: DataFrame) -> DataFrame:
     return messages.select(
         F.try_element_at("attributes", F.lit("id")).alias("attribute_id"),
         F.try_element_at("attributes", F.lit("ts")).alias("attribute_ts"),
