@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from itertools import product
 
@@ -96,13 +97,15 @@ def template_matches(
     begins, ``label``, ``containment`` (0 to 1) and ``block``, the words there in lower case.  Null and
     empty texts have no words; a row that occurs more than once gives its matches once.
 
-    A template is a label, a notice and the names of its license.  One of the names must stand there,
-    and not as part of a longer name of another license; the notice's words that lead up to the name
-    only count before it, and the notice's first number, its version, must be among the words.
+    The places are found by a set-similarity join between the templates and windows of the text.  A template's
+    words are ordered by how many documents hold them, rarest first.  A window that shares ``need`` of
+    ``size`` words with it must share one of the first ``size - need + 1``: only the surroundings of those are
+    joined (prefix filter).  They must hold ``need`` different words (length filter), and from the rarest shared word on the template must
+    still have ``need`` words (positional filter).
 
-    Where a template has no names, its words are ordered by how many documents hold them, rarest first.
-    A place that shares ``need`` words with it must share one of the first ``size - need + 1``, so
-    those serve as names.  Only the surroundings of each name's rarest word are compared.
+    What is left is verified exactly.  A template may list names of its license.  One of them must stand in
+    the window, and not as part of a longer name of another license; the notice's words that lead up to the
+    name only count before it, and the notice's first number, its version, must be among the words.
     """
     split = docs.select(
         F.col(id_column).alias("owner"),
@@ -121,7 +124,8 @@ def template_matches(
     # at most one row for each word of the templates
     held = {r["token"]: r["count"] for r in counted.collect()}
     anchors = _anchors(templates, percent, held)
-    places = _surroundings(split, sorted({a["token"] for a in anchors}), max(a["span"] for a in anchors))
+    # a window around a prefix word may begin a span before it, and the best one over the same name a span earlier
+    places = _surroundings(split, sorted({a["token"] for a in anchors}), 2 * max(a["span"] for a in anchors))
 
     def stands(name: Column, start: Column) -> Column:
         return (start >= 1) & (F.slice("around", F.greatest(F.lit(1), start), F.size(name)) == name)
@@ -131,20 +135,28 @@ def template_matches(
         count = F.size(F.array_intersect(F.slice("around", start, F.col("begin") - start), "lead")) + F.size(F.array_intersect(span, "rest"))
         return F.when(F.size(F.array_intersect(span, "version")) == F.size("version"), count).otherwise(0)
 
+    near = F.slice("around", F.greatest(F.lit(1), F.col("at") - F.col("span") + 1), 2 * F.col("span") - 1)
+    # the template's words from the rarest one that stands near, in order of their rarity
+    first = F.array_min(F.transform(F.array_intersect("ordered", near), lambda w: F.array_position("ordered", w)))
+    candidates = (
+        places.join(F.broadcast(_anchor_table(docs.sparkSession, anchors)), "token")
+        .where(F.size(F.array_distinct(near)) >= F.col("need"))
+        .where(F.size("ordered") - first + 1 >= F.col("need"))
+        .where(F.size(F.array_intersect("ordered", near)) >= F.col("need"))
+    )
+    within = F.sequence(F.greatest(F.lit(1), F.col("at") - F.col("span") + 1), F.least(F.size("around"), F.col("at") + F.col("span") - 1))
+    named = F.when(F.size("name") == 0, F.array("at")).otherwise(F.filter(within, lambda i: stands(F.col("name"), i)))
     # of all spans over the name, that with the most template words; of equal ones the last, which begins with such a word
-    starts = F.sequence(F.greatest(F.lit(1), F.col("begin") + F.size("name") - F.col("span")), F.col("begin"))
+    starts = F.sequence(F.greatest(F.lit(1), F.col("begin") + F.greatest(F.size("name"), F.lit(1)) - F.col("span")), F.col("begin"))
     best = F.array_max(F.transform(starts, lambda i: F.struct(shared(i).alias("shared"), i.alias("start"))))
     return (
-        places.join(F.broadcast(_anchor_table(docs.sparkSession, anchors)), "token")
-        .withColumn("begin", F.col("at") - F.col("offset"))
-        .where(stands(F.col("name"), F.col("begin")))
+        candidates.withColumn("begin", F.explode(named))
         .where(~F.exists("longer", lambda other: stands(other["name"], F.col("begin") - other["offset"])))
-        .where(F.size(F.array_intersect("around", F.concat("lead", "rest"))) >= F.col("need"))
         .withColumn("best", best)
         .where(F.col("best.shared") >= F.col("need"))
         .select(
             F.col("owner").alias(id_column), F.get("lines", F.col("best.start") - 1).alias("line"), "label",
-            (F.col("best.shared") / (F.size("lead") + F.size("rest"))).alias("containment"),
+            (F.col("best.shared") / F.size("ordered")).alias("containment"),
             F.array_join(F.slice("around", F.col("best.start"), F.col("span")), " ").alias("block"),
         )
         .distinct()
@@ -170,36 +182,29 @@ def _surroundings(split: DataFrame, anchors: list[str], reach: int) -> DataFrame
 
 
 def _anchors(templates: list[tuple[str, ...]], percent: int, held: dict[str, int]) -> list[dict]:
-    """For each name of each template the word to look for, and what must stand around it."""
-    rarity = lambda word: (held.get(word, 0), word)
+    """For each prefix word of each template, and each name of its license, what a window must hold."""
     named = [(label, re.findall(WORD, text.lower()), [name.split() for name in dict.fromkeys(names)]) for label, text, *names in templates]
     every = [name for _, _, names in named for name in names]
     anchors = []
     for label, notice, names in named:
-        tokens = sorted(set(notice), key=rarity)
-        need = -(-percent * len(tokens) // 100)
-        for name in names or [[token] for token in tokens[:len(tokens) - need + 1]]:
-            lead = set(notice[:notice.index(name[0])]) if names and name[0] in notice else set()
-            token = min(name, key=rarity)
+        ordered = sorted(set(notice), key=lambda word: (held.get(word, 0), word))
+        need = -(-percent * len(ordered) // 100)
+        for token, name in product(ordered[:len(ordered) - need + 1], names or [[]]):
+            lead = set(notice[:notice.index(name[0])]) if name and name[0] in notice else set()
             anchors.append({
-                "label": label, "need": need, "span": 2 * len(notice), "token": token, "offset": name.index(token), "name": name,
-                "lead": sorted(lead), "rest": sorted(set(notice) - lead), "version": [w for w in notice if w.isdigit()][:1],
+                "label": label, "need": need, "span": 2 * len(notice), "token": token, "name": name, "ordered": ordered,
+                "lead": sorted(lead), "rest": sorted(set(notice) - lead), "version": [w for w in notice if w.isdigit()][:1] if name else [],
                 "longer": [
-                    (i, other) for other in every if names and len(other) > len(name)
+                    {"offset": i, "name": other} for other in every if name and len(other) > len(name)
                     for i in range(len(other) - len(name) + 1) if other[i:i + len(name)] == name
                 ],
             })
     return anchors
 
 
-def _anchor_table(spark: SparkSession, anchors: list[dict]) -> DataFrame:
-    listed = lambda items: F.array(*map(F.lit, items)).cast("array<string>")
+ANCHOR = """array<struct<label: string, need: int, span: int, token: string, name: array<string>, ordered: array<string>,
+    lead: array<string>, rest: array<string>, version: array<string>, longer: array<struct<offset: int, name: array<string>>>>>"""
 
-    def column(key: str, value) -> Column:
-        if key == "longer":
-            others = [F.struct(F.lit(i).alias("offset"), listed(name).alias("name")) for i, name in value]
-            return F.array(*others).cast("array<struct<offset:int,name:array<string>>>")
-        return listed(value) if isinstance(value, list) else F.lit(value)
 
-    rows = [F.struct(*(column(key, value).alias(key) for key, value in anchor.items())) for anchor in anchors]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+def _anchor_table(spark: SparkSession, anchors: list[dict]) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(anchors)), ANCHOR)))

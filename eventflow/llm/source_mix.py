@@ -6,13 +6,13 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK = 4096  # rows that one call pairs, at every level of the reduction
+BLOCK = 1024  # rows that one call pairs, at every level of the reduction
 
 
 def share_targets(sizes: Mapping, weights: Mapping, budget: float, most: float) -> dict:
@@ -26,36 +26,38 @@ def share_targets(sizes: Mapping, weights: Mapping, budget: float, most: float)
     return {s: targets.get(s, 0.0) for s in sizes}
 
 
+def luck_of(level: int) -> Column:
+    """A number from 0 to 1 for each unit, a new one on every level."""
+    return F.xxhash64("unit", F.lit(f"luck {level}")).bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
+
+
 def round_in_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Move probability between pairs of rows until at most one row is between 0 and 1.
+    """Move probability between rows until at most one of them is between 0 and 1.
 
-    Each move keeps the expected number of words, the sum of ``size * chance``, and each row's own
-    expected value.  Larger rows come first, so that the row left over tends to be a small one.
+    The largest undecided row is paired with all smaller ones together: either it gains probability and
+    they lose some, or the other way round, until one row is decided.  Each move keeps the number
+    of words, the sum of ``size * chance``, and each row's own expected value.  As the largest rows are
+    decided first, the one that is left over is small.
     """
     rows = rows.sort_values(["size", "unit"], ascending=[False, True]).reset_index(drop=True)
-    size, luck = rows["size"].to_numpy(dtype=float).tolist(), rows["luck"].tolist()
-    chance = rows["chance"].to_numpy(dtype=float).tolist()
-    held = -1
-    for i, p in enumerate(chance):
-        if not 0 < p < 1:
-            continue
-        if held < 0:
-            held = i
-            continue
-        q, a, b = chance[held], size[held], size[i]
-        up, down = min((1 - q) * a, p * b), min(q * a, (1 - p) * b)
-        if luck[i] * (up + down) < down:
-            settled = (1 - q) * a <= p * b
-            chance[held], chance[i] = (1.0, p - up / b) if settled else (q + up / a, 0.0)
-        else:
-            settled = q * a <= (1 - p) * b
-            chance[held], chance[i] = (0.0, p + down / b) if settled else (q - down / a, 1.0)
-        if settled:
-            held = i
-        if not 1e-12 < chance[held] < 1 - 1e-12:
-            chance[held] = float(round(chance[held]))
-            held = -1
-    rows["chance"] = np.array(chance, dtype=float)
+    size, luck, chance = (rows[c].to_numpy(dtype=float, copy=True) for c in ("size", "luck", "chance"))
+    open_ = np.flatnonzero((chance > 0) & (chance < 1))
+    draws = iter(luck.tolist())  # every turn decides a row, so there is a number for each
+    while len(open_) > 1:
+        one, others = open_[0], open_[1:]
+        p, q = chance[others], chance[one]
+        way = p * (1 - p)
+        words = size[others] @ way
+        gain = min((1 - q) * size[one] / words, 1 / (1 - p.min()))
+        loss = min(q * size[one] / words, 1 / p.max())
+        step = gain if next(draws) * (gain + loss) < loss else -loss
+        chance[one] += step * words / size[one]
+        chance[others] -= step * way
+        near = np.rint(chance[open_])
+        decided = np.abs(chance[open_] - near) < 1e-9
+        chance[open_[decided]] = near[decided]
+        open_ = open_[~decided]
+    rows["chance"] = chance
     return rows
 
 
@@ -68,7 +70,7 @@ def mix_sources(
     Sources share ``budget`` words, by default all there are, in proportion to ``weights``; sources
     without a weight get none, and none gets over ``most`` times its size.  A null source is a source
     like others.  Every document of a source has the same expected number of copies; rounding moves
-    probability between pairs so that each source's words stay within one document of its target.
+    probability between rows so that each source's words stay within one document, mostly a small one, of its target.
     Null and empty texts have no words and keep the whole part of their copy number.  Rows equal in
     every column are taken together.  The same rows, weights and seed give the same copies.
 
@@ -96,16 +98,16 @@ def mix_sources(
         .select(
             F.col("mix_source").alias("source"), F.col("mix_unit").alias("unit"), "size",
             F.when(F.col("size") > 0, F.col("mix_rate") - whole).otherwise(0.0).alias("chance"),
-            ((F.xxhash64("mix_unit", F.lit("luck")).bitwiseAND(F.lit((1 << 52) - 1))) / float(1 << 52)).alias("luck"),
             F.pmod(F.xxhash64("mix_unit", F.lit("block")), F.col("mix_blocks")).alias("block"),
         )
+        .withColumn("luck", luck_of(0))
     )
-    decided, blocks = [], max([-(-r["n"] // BLOCK) for r in totals], default=0)
+    decided, blocks, depth = [], max([-(-r["n"] // BLOCK) for r in totals], default=0), 0
     while blocks:
         level = materialize(rows.groupBy("source", "block").applyInPandas(round_in_pairs, rows.schema), "mix-level")
-        undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
+        undecided, depth = (F.col("chance") > 0) & (F.col("chance") < 1), depth + 1
         decided.append(level.where(~undecided).select("unit", "chance"))
-        rows = level.where(undecided).withColumn("block", F.expr(f"block div {BLOCK}"))
+        rows = level.where(undecided).withColumn("block", F.expr(f"block div {BLOCK}")).withColumn("luck", luck_of(depth))
         if blocks == 1:
             decided.append(rows.select("unit", (F.col("luck") < F.col("chance")).cast("double").alias("chance")))
         blocks = 0 if blocks == 1 else -(-blocks // BLOCK)

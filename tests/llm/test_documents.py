@@ -6,10 +6,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventflow.llm import decontaminate, license_scan, ngram_join, quality_rules, token_counts, toxicity
+from eventflow.llm import decontaminate, license_scan, ngram_join, quality_rules, source_mix, token_counts, toxicity
 from eventflow.llm.hilbert_shards import assign_shards, hilbert_index
 from eventflow.llm.source_mix import mix_sources, share_targets
 
@@ -139,6 +142,59 @@ def test_license_phrases_and_notices(spark):
     assert found == {(8, 0, "mit", 0.8), (9, 1, "apache-2.0", 1.0)}  # four of the five words of the first notice
 
 
+def matches_by_hand(text, templates, percent=80):
+    """Labels of all windows that hold enough of a template, one of its names, and no longer name in its place."""
+    found = re.findall(license_scan.WORD, (text or "").lower())
+    names = [name.split() for _, _, *listed in templates for name in listed]
+    out = set()
+    for label, notice, *own in templates:
+        notice = re.findall(license_scan.WORD, notice.lower())
+        span, need = 2 * len(notice), -(-percent * len(set(notice)) // 100)
+        version = [w for w in notice if w.isdigit()][:1]
+        for start in range(-span, len(found)):
+            window = range(max(start, 0), min(start + span, len(found)))
+            if not own:
+                if len({found[i] for i in window} & set(notice)) >= need:
+                    out.add(label)
+                continue
+            for name in (n.split() for n in own):
+                lead = set(notice[:notice.index(name[0])]) if name[0] in notice else set()
+                for i in window:
+                    if found[i:i + len(name)] != name or i + len(name) > start + span:
+                        continue
+                    if any(
+                        len(other) > len(name) and other[k:k + len(name)] == name and i >= k and found[i - k:i - k + len(other)] == other
+                        for other in names for k in range(len(other))
+                    ):
+                        continue
+                    before, whole = {found[j] for j in window if j < i}, {found[j] for j in window}
+                    if set(version) <= whole and len(before & lead) + len(whole & (set(notice) - lead)) >= need:
+                        out.add(label)
+    return out
+
+
+def test_license_notices_match_a_scan_of_all_windows(spark):
+    r = random.Random(8)
+    texts = ["", None]
+    for n in range(150):
+        parts = []
+        for _ in range(r.randrange(1, 4)):
+            _, notice, *_ = r.choice(license_scan.TEMPLATES)
+            found = notice.split()
+            for _ in range(r.randrange(5)):  # words are left out, added, or moved
+                i = r.randrange(len(found))
+                found[i:i + 1] = r.choice([[], [found[i], "word"], [r.choice(found)], ["MIT"], ["Apache"]])
+                found = found or ["x"]
+            parts += [*found, *["filler"] * r.randrange(12)]
+        texts.append(" ".join(parts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {}
+    for row in license_scan.template_matches(docs).collect():
+        got.setdefault(row["doc_id"], set()).add(row["label"])
+    want = {i: labels for i, t in enumerate(texts) if (labels := matches_by_hand(t, license_scan.TEMPLATES))}
+    assert got == want and len(want) > 60
+
+
 def test_license_notices_may_be_wrapped(spark):
     texts = [
         "x\n# Redistribution and use in source and binary forms, with or without\n#\n# modification, are permitted",
@@ -178,6 +234,26 @@ def test_license_notices_are_told_apart(spark):
     assert {text: sorted(label for j, label in found if j == i) for i, text in enumerate(texts)} == texts
 
 
+def test_rounding_keeps_each_rows_expected_value():
+    rng = np.random.default_rng(3)
+    sizes, chances = [900, 40, 30, 30, 7], [0.75, 0.75, 0.3, 0.75, 0.5]
+    taken, runs = np.zeros(5), 4000
+    for _ in range(runs):
+        rows = pd.DataFrame({"unit": range(5), "size": sizes, "chance": chances, "luck": rng.random(5)})
+        done = source_mix.round_in_pairs(rows).sort_values("unit")["chance"].to_numpy()
+        assert ((done > 0) & (done < 1)).sum() <= 1 and abs(done @ sizes - np.dot(chances, sizes)) < 1e-6
+        taken += np.where((done > 0) & (done < 1), rng.random(5) < done, done)
+    assert np.abs(taken / runs - chances).max() < 0.03
+
+
+def test_small_sources_come_near_their_targets(spark):
+    r = random.Random(4)
+    texts = [(i, "abcdef"[i % 6], "w " * int(r.lognormvariate(5, 1.2))) for i in range(300)]
+    rows = mix_sources(spark.createDataFrame(texts, "doc_id long, source string, text string"), {s: i % 3 + 1 for i, s in enumerate("abcdef")})
+    for s in rows.groupBy("source").agg(F.sum(F.col("mix_size") * F.col("mix_copies")).alias("taken"), F.first("mix_target").alias("target")).collect():
+        assert abs(s["taken"] - s["target"]) <= 0.02 * s["target"], s
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     texts = ODD + [" ".join(prose(i, 5 + i % 50)) for i in range(600)]
     docs = documents(spark, texts)
