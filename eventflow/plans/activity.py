@@ -65,6 +65,15 @@ UNION ALL SELECT CAST(start AS DATE), 4, 'checkout', count(t4) FROM s4 GROUP BY
 """
 
 
+ACTIVITY_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT "user", CAST(event_time AS DATE) AS day FROM activities),
+     cohorts AS (SELECT "user", min(day) AS cohort_date FROM days GROUP BY 1),
+     sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_number, any_value(cohort_users) AS cohort_users, count(*) AS active_users
+FROM days JOIN cohorts USING ("user") JOIN sizes USING (cohort_date) GROUP BY 1, 2
+"""
+
+
 def activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "activities")
 
@@ -92,6 +101,20 @@ def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("session_date", F.inline(F.array(*steps)))
 
 
+def activity_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active on each day after their first, by the day on which they first appeared.
+
+    A user's days fit into one small set, so the rows are reduced to one per user before anything is joined.
+    """
+    users = activities(spark, tables_dir).groupBy("user").agg(F.collect_set(F.to_date("event_time")).alias("days"))
+    first = F.array_min("days")
+    active = users.select(first.alias("cohort_date"), F.explode(F.transform("days", lambda day: F.datediff(day, first))).alias("day_number"))
+    counts = active.groupBy("cohort_date", "day_number").agg(F.count(F.lit(1)).alias("active_users"))
+    # everybody is active on the first day
+    sizes = counts.where("day_number = 0").select("cohort_date", F.col("active_users").alias("cohort_users"))
+    return counts.join(sizes, "cohort_date").select("cohort_date", "day_number", "cohort_users", "active_users")
+
+
 def streamed_sessions(
     spark: SparkSession, source_path: str, root: str, lateness: timedelta, max_files_per_trigger: int | None = None
 ) -> DataFrame:
