@@ -56,3 +56,9 @@ def read_batches(
 def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """The output of one micro-batch."""
     return spark.read.schema(schema).parquet(batch_path(root, batch_id))
+
+
+def remove_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Remove a micro-batch's output that this run has written and nothing needs any more."""
+    fs, path = _file_system(spark, batch_path(root, batch_id))
+    fs.delete(path, True)

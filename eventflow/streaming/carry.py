@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.arrival import running_max_before
-from eventflow.streaming.batches import read_batch, read_batches, write_batch
+from eventflow.streaming.batches import read_batch, read_batches, remove_batch, write_batch
 
 CLOCKS = T.StructType([T.StructField("source", T.StringType()), T.StructField("time_us", T.LongType())])
 
@@ -63,6 +63,8 @@ def start_carried(
     ``step`` returns the rows to append to each named output under ``root``, and under ``held`` those that
     stay open, in the columns of the schema ``held``.
     """
+    own: set[int] = set()
+
     def process(rows: DataFrame, batch_id: int) -> None:
         spark, clocks, kept = rows.sparkSession, {}, None
         if batch_id:
@@ -78,6 +80,9 @@ def start_carried(
                 write_batch(df, f"{root}/{name}", batch_id)
             # written last: a batch with a clock is complete
             write_batch(spark.createDataFrame(list(clocks.items()), CLOCKS).coalesce(1), f"{root}/clock", batch_id)
+            own.add(batch_id)
+            if batch_id - 2 in own:  # a batch that is run again needs the one before it, not the one before that
+                remove_batch(spark, f"{root}/held", batch_id - 2)
         finally:
             for df in batch.kept:
                 df.unpersist()
