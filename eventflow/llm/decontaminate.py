@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.hashing import STEP
+from eventflow.session import materialize
 
-Q = 10  # characters of a gram
+Q = 8  # characters of a gram
 BLOCK = 4_000_000  # benchmark characters that are searched for in one pass over the documents
 PIECE = 1_000_000  # characters of a document that are searched at a time
 BITMAP = 22
+NOTHING = np.uint32(0xFFFFFFFF)  # no code point
 
 
 def letters(text: str | None) -> np.ndarray:
@@ -24,10 +26,10 @@ def letters(text: str | None) -> np.ndarray:
     return x
 
 
-def grams(x: np.ndarray) -> np.ndarray:
-    n = max(len(x) - Q + 1, 0)
+def grams(x: np.ndarray, width: int = Q) -> np.ndarray:
+    n = max(len(x) - width + 1, 0)
     code = np.zeros(n, dtype=np.uint64)
-    for i in range(Q if n else 0):
+    for i in range(width if n else 0):
         code = code * STEP + x[i:i + n]
     return code * STEP
 
@@ -71,6 +73,11 @@ class PassageIndex:
         self.first = np.append(first, len(code))
         self.listed = np.zeros(1 << BITMAP, dtype=bool)
         self.listed[self.codes >> np.uint64(64 - BITMAP)] = True
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        for i, p in enumerate(self.passages):
+            if 0 < len(p) < Q:
+                self.short.setdefault(len(p), {}).setdefault(p.tobytes(), []).append(i)
+        self.short_codes = {n: np.concatenate([grams(np.frombuffer(p, np.uint32), n) for p in listed]) for n, listed in self.short.items()}
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """``(passage, start, end, edits)`` for each occurrence, positions in code points."""
@@ -80,8 +87,17 @@ class PassageIndex:
             for item, start, end, edits in self._search_piece(x[begin:begin + PIECE + self.reach]):
                 key = (item, begin + end)
                 found[key] = min(found.get(key, (edits, begin + start)), (edits, begin + start))
+        found.update(self._search_short(text or "", x))
         return self._apart([(item, start, end, edits) for (item, end), (edits, start) in found.items()])
 
+    def _search_short(self, text: str, x: np.ndarray) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+        """Passages shorter than a gram, where they stand between characters that are no letters or digits."""
+        for n, listed in self.short.items():
+            for start in np.flatnonzero(np.isin(grams(x, n), self.short_codes[n])).tolist():
+                if not (text[start - 1:start].isalnum() or text[start + n:start + n + 1].isalnum()):
+                    for item in listed.get(x[start:start + n].tobytes(), []):
+                        yield (item, start + n), (0, start)
+
     @staticmethod
     def _apart(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
         """Of overlapping occurrences of one passage, the one with the fewest edits."""
@@ -106,41 +122,39 @@ class PassageIndex:
         item = self.item[listed]
         diagonal = np.repeat(at, times) - self.place[listed]
         # a match with few edits stays on few diagonals, so it lies in two neighbouring bands
-        width = self.edits[item] + 1
-        bands, shared = np.unique(np.stack([item, diagonal // width]), axis=1, return_counts=True)
-        follows = np.append((bands[0, 1:] == bands[0, :-1]) & (bands[1, 1:] == bands[1, :-1] + 1), False)
-        both = shared + np.where(follows, np.append(shared[1:], 0), 0)
-        for i in np.flatnonzero(both >= self.need[bands[0]]):
-            item, band = int(bands[0, i]), int(bands[1, i])
+        before = self.reach + 1  # more bands than lie before the text, so that those of two passages never touch
+        span = len(x) + 2 * before
+        bands, shared = np.unique(item * span + diagonal // (self.edits[item] + 1) + before, return_counts=True)
+        both = shared + np.where(np.append(np.diff(bands) == 1, False), np.append(shared[1:], 0), 0)
+        for i in np.flatnonzero(both >= self.need[bands // span]):
+            item, band = int(bands[i] // span), int(bands[i] % span) - before
             passage, edits = self.passages[item], int(self.edits[item])
-            low = max(band * (edits + 1) - edits, 0)
+            low = band * (edits + 1) - edits
             across = 4 * edits + 2
-            region = x[low:low + len(passage) + across]
+            # a passage that lost its end at the start of the text ends on a diagonal before the text
+            region = np.append(np.full(max(-low, 0), NOTHING), x[max(low, 0):max(low + len(passage) + across, 0)])
             if (same := region.tobytes().find(passage.tobytes())) >= 0 and same % 4 == 0:
                 yield item, low + same // 4, low + same // 4 + len(passage), 0
                 continue
             distance, end = align(passage, region, across, edits)
             if distance <= edits:
-                lengths = range(max(len(passage) - edits, 0), min(len(passage) + edits, end) + 1)
-                _, length = min((edit_distance(passage, region[end - n:end], edits), n) for n in lengths)
+                length = nearest_length(passage[::-1], region[max(end - len(passage) - edits, 0):end][::-1])
                 yield item, low + end - length, low + end, distance
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Edit distance of two whole strings, at most ``most + 1``."""
-    steps = np.arange(len(b) + 1)
+def nearest_length(passage: np.ndarray, text: np.ndarray) -> int:
+    """Length of the beginning of ``text`` with the least edit distance to the whole passage; the shortest of several."""
+    steps = np.arange(len(text) + 1)
     row = steps.copy()
-    for i, letter in enumerate(a, 1):
-        best = np.append(i, np.minimum(row[:-1] + (b != letter), row[1:] + 1))
+    for i, letter in enumerate(passage, 1):
+        best = np.append(i, np.minimum(row[:-1] + (text != letter), row[1:] + 1))
         row = np.minimum.accumulate(best - steps) + steps
-        if row.min() > most:
-            return most + 1
-    return int(min(row[-1], most + 1))
+    return int(row.argmin())
 
 
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
-    passage_column: str = "text", percent: int = 5,
+    passage_column: str = "text", percent: int = 10,
 ) -> DataFrame:
     """``docs`` with ``benchmark_hits``: an array of ``item``, ``start``, ``end`` and ``edits``.
 
@@ -148,14 +162,16 @@ def find_passages(
     characters changed, left out or added; upper and lower case of A-Z are equal.  By the q-gram
     lemma such a region shares at least ``size - Q + 1 - edits * Q`` grams with the passage, on
     neighbouring diagonals; where that is reached, a banded alignment decides.  Passages under
-    ``2 * Q`` characters allow no edit, and those under ``Q``, null ones included, are never found.
-    Null and empty texts have no hits; ``item`` may be null or repeated, as in the benchmark.
+    ``2 * Q`` characters allow no edit, and those under ``Q`` are found where no letter or digit stands
+    next to them.  Null and blank passages are never found.  Null and empty texts have no hits; very long
+    ones are searched whole, piece by piece.  ``item`` may be null or repeated, as in the benchmark.  A
+    column of ``docs`` that is already named ``benchmark_hits`` is replaced.
 
-    The benchmark is searched for in blocks of about ``BLOCK`` characters, each in one pass over the
-    documents, so that an index of bounded size is sent to the tasks.
+    The benchmark is searched for in blocks of about ``BLOCK`` characters.  Where there are several, the
+    documents are written after each, so that tasks hold one index of bounded size at a time.
     """
     passages = benchmark.select(F.col(item_column).alias("item"), F.col(passage_column).alias("passage"))
-    passages = passages.where(F.char_length("passage") >= Q)
+    passages = passages.where(F.col("passage").rlike("\\S"))
     kind = passages.schema["item"].dataType.simpleString()
     hits = f"array<struct<item: {kind}, start: int, end: int, edits: int>>"
     size = passages.agg(F.sum(F.char_length("passage"))).first()[0] or 0
@@ -167,6 +183,8 @@ def find_passages(
             found = found.withColumn(
                 "benchmark_hits", F.concat("benchmark_hits", _searcher(docs, part, percent, hits)(F.col(text_column)))
             )
+            if blocks > 1:
+                found = materialize(found, "benchmark-hits")
     return found
 
 

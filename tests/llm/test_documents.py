@@ -133,6 +133,41 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert hits == {8: [(0, start, start + len(passages[0]), 0)], 9: [(1, 6, 6 + len(edited), 3)]}
 
 
+def least_edits(passage, text):
+    """Least edit distance of the passage to any part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        before, row[0] = row[0], i
+        for j, other in enumerate(text, 1):
+            before, row[j] = row[j], min(before + (letter != other), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+@pytest.mark.parametrize("block", [4_000_000, 300])
+def test_benchmark_hits_equal_a_full_alignment(spark, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BLOCK", block)
+    passages, r = [" ".join(prose(i, 15)) for i in range(8)], random.Random(3)
+    texts = []
+    for i in range(24):
+        words = passages[i % 8].split()
+        for k in r.sample(range(15), i // 6):
+            words[k] = r.choice(["", "x", "other", words[k][::-1]])
+        texts.append(" ".join(prose(50 + i, 9) + words + prose(80 + i, 9)))
+    texts += [cut for p in passages for cut in (p[:-8], p[8:], "x " + p[:-8], p[:-9], p[9:])]
+    benchmark = spark.createDataFrame(enumerate(passages), "item_id long, text string")
+    rows = decontaminate.find_passages(documents(spark, texts), benchmark).collect()
+    want = {(t, i) for t in texts for i, p in enumerate(passages) if least_edits(p, t) <= len(p) // 10}
+    assert {(r["text"], h["item"]) for r in rows for h in r["benchmark_hits"]} == want and 36 <= len(want) < 64
+
+
+def test_short_benchmark_passages_stand_alone(spark):
+    texts = [None, "", "Ab, cab ab", "abc", "12345678 ab 1234567", "x" * 50]
+    benchmark = spark.createDataFrame([(1, "ab"), (2, "AB"), (3, "1234567"), (4, " \n"), (5, "")], "item_id long, text string")
+    rows = decontaminate.find_passages(documents(spark, texts), benchmark).collect()
+    hits = {r["text"]: sorted((h["item"], h["start"], h["end"]) for h in r["benchmark_hits"]) for r in rows if r["benchmark_hits"]}
+    assert hits == {"Ab, cab ab": [(1, 0, 2), (1, 8, 10), (2, 0, 2), (2, 8, 10)], "12345678 ab 1234567": [(1, 9, 11), (2, 9, 11), (3, 12, 19)]}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ODD + ["Under the MIT-License.\nmit license", "x\nLicensed under the APACHE License, version 2.0 now", "the apache project"]
     docs = documents(spark, texts)
