@@ -59,6 +59,18 @@ def test_links_match_brute_force(spark, monkeypatch, small):
     assert {tuple(r) for r in ngram_join.link_documents(documents(spark, texts)).collect()} == want
 
 
+def test_similar_sets_meet_in_few_signatures():
+    r = random.Random(5)
+    for size in (1, 2, 7, 40, 400):
+        a = [r.randrange(1 << 64) for _ in range(size)]
+        b = a[:-(-size * 86 // 100)] + [r.randrange(1 << 64) for _ in range(size * 14 // 100)]
+        frequent = np.array(sorted(a[::9]), dtype=np.uint64)
+        found = [ngram_join.signatures(np.array(sorted(x), dtype=np.uint64), 75, frequent) for x in (a, b)]
+        assert 100 * len(set(a) & set(b)) >= 75 * len(set(a) | set(b))
+        assert len(set(found[0]) & set(found[1])) >= min(ngram_join.SHARED, -(-75 * size // 100))
+        assert len(found[0]) <= size * 25 // 100 + ngram_join.SHARED
+
+
 def test_links_of_an_empty_table(spark):
     assert ngram_join.link_documents(documents(spark, ["x"]).limit(0)).collect() == []
 
