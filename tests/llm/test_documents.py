@@ -71,6 +71,25 @@ def test_similar_sets_meet_in_few_signatures():
         assert len(found[0]) <= size * 25 // 100 + ngram_join.SHARED
 
 
+def test_a_common_passage_joins_no_unrelated_crowds(spark, monkeypatch):
+    crowds, compare = [], ngram_join._compare_blocks
+
+    def watched(crowded, *rest):
+        crowds.extend(r[0] for r in crowded.groupBy("crowd").count().select("count").collect())
+        return compare(crowded, *rest)
+
+    monkeypatch.setattr(ngram_join, "_compare_blocks", watched)
+    monkeypatch.setattr(ngram_join, "FREQUENT", 1000)  # as if the sampled documents did not show the passage
+    passage, texts = " ".join(prose(101, 20)), []
+    for group in range(3):
+        base = prose(group, 300)
+        for version in range(12):  # versions of a text, too different to be linked
+            texts.append(" ".join([f"new{version}" if i % 25 == version else w for i, w in enumerate(base)]) + " " + passage)
+    found = ngram_join.link_documents(documents(spark, texts)).collect()
+    assert crowds and max(crowds) <= 12
+    assert len({r["component_id"] for r in found}) == len(texts)
+
+
 def test_links_of_an_empty_table(spark):
     assert ngram_join.link_documents(documents(spark, ["x"]).limit(0)).collect() == []
 
