@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.text import tokens
 from eventflow.functions.time import parse_instant, parse_instant_or_millis
+from eventflow.operators import joins
 from eventflow.operators.arrival import running_before
 from eventflow.operators.sessions import activity_sessions, assign_sessions
 from eventflow.operators.sets import union_all
@@ -188,3 +189,16 @@ def test_blocked_running_max_equals_a_single_ordered_pass(spark):
         running += v
         expect[pos] = running
     assert {r["pos"]: r["s"] for r in total} == expect
+
+
+def test_pairs_of_one_long_session_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "CELL", 8)
+    monkeypatch.setattr(joins, "TASK", 100)
+    entries = spark.createDataFrame([("k", D + dt.timedelta(minutes=i), i) for i in range(40)], "key string, entered timestamp, a int")
+    exits = spark.createDataFrame([("k", D + dt.timedelta(minutes=i), i) for i in range(50)], "key string, left timestamp, b int")
+    pairs, unmatched = joins.session_join(entries, exits, ["key"], "entered", "left", 3600)
+    found = pairs.select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r["a"], r["b"]) for r in found) == [(a, b) for a in range(40) for b in range(50)]
+    tasks = [r["task"] for r in found]
+    assert max(map(tasks.count, set(tasks))) <= len(found) / 4
+    assert unmatched.isEmpty()
