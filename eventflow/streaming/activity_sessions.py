@@ -10,7 +10,8 @@ import math
 from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +78,7 @@ def read_sessions(spark: SparkSession, root: str, gap: timedelta, lateness: time
 # --- provisional results -------------------------------------------------------------------
 
 EARLY, ON_TIME, LATE, OPEN = "early", "on_time", "late", "open"
+RESTATED = 100_000  # activities in the results that a task hands over at once
 ARRIVALS = T.StructType([
     T.StructField("user", T.StringType()), T.StructField("arrived_us", T.LongType()), T.StructField("arrival_id", T.LongType()),
     T.StructField("t_us", T.LongType()), T.StructField("activity", T.StringType()),
@@ -137,16 +139,51 @@ def session_results(
     yield from ((None, OPEN, s["start"], s["end"], s["items"]) for s in sessions)
 
 
-def _results(rows: DataFrame, before: int | None, until: int | None, limits: tuple[int, int, int, int]) -> DataFrame:
-    start, end = -math.inf if before is None else before, math.inf if until is None else until
+def _result_rows(start: float, end: float, limits: tuple[int, int, int, int]):
+    """Results of partitions that are sorted by user and arrival; what is held are one user's rows and ``RESTATED`` items."""
+
+    def users(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, list[tuple]]]:
+        user, rows = None, []
+        for batch in batches:
+            for owner, *row in zip(*(batch.column(c).to_pylist() for c in ("user", "t_us", "activity", "arrived_us", "arrival_id", "new"))):
+                if rows and owner != user:
+                    yield user, rows
+                    rows = []
+                user = owner
+                rows.append(tuple(row))
+        if rows:
+            yield user, rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, items = [], 0
+        for user, rows in users(batches):
+            for result in session_results(rows, start, end, *limits):
+                found.append((user, *result))
+                items += 1 + len(result[-1])
+                if items >= RESTATED:
+                    yield _result_batch(found)
+                    found, items = [], 0
+        if found:
+            yield _result_batch(found)
+
+    return run
+
+
+def _result_batch(found: list[tuple]) -> pa.RecordBatch:
+    *columns, lists = zip(*found)
+    offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    fields = list(zip(*(item for items in lists for item in items)))
+    kinds = {"t_us": pa.int64(), "activity": pa.string(), "arrived_us": pa.int64(), "arrival_id": pa.int64()}
+    items = pa.StructArray.from_arrays([pa.array(f, kind) for f, kind in zip(fields, kinds.values())], names=list(kinds))
+    types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+    arrays = [pa.array(c, kind) for c, kind in zip(columns, types)]
+    return pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(offsets, items)], names=PANES.fieldNames())
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["arrived_us", "arrival_id"])
-        items = list(zip(*(group[c].tolist() for c in ("t_us", "activity", "arrived_us", "arrival_id", "new"))))
-        found = [(group["user"].iloc[0], *r) for r in session_results(items, start, end, *limits)]
-        return pd.DataFrame(found, columns=PANES.fieldNames()).astype({"fired_us": "Int64"})
 
-    return rows.groupBy("user").applyInPandas(run, PANES)
+def _results(rows: DataFrame, before: int | None, until: int | None, limits: tuple[int, int, int, int]) -> DataFrame:
+    start, end = -math.inf if before is None else before, math.inf if until is None else until
+    ready = rows.repartition("user").sortWithinPartitions("user", "arrived_us", "arrival_id")
+    return ready.mapInArrow(_result_rows(start, end, limits), PANES)
 
 
 def start_early_results(

@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
+import pyarrow as pa
+
 from eventflow.operators.session_state import assign, sessions_in_order
 from eventflow.plans import activity
+from eventflow.streaming import activity_sessions
 from eventflow.streaming.activity_sessions import session_results
 from tests.pieces import deal
 
@@ -59,6 +62,17 @@ def test_provisional_results_do_not_depend_on_batches(spark, small, tmp_path):
     assert sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
 
 
+def test_restated_sessions_leave_a_task_in_small_batches(monkeypatch):
+    monkeypatch.setattr(activity_sessions, "RESTATED", 500)
+    arrivals = [(m(i), "x", m(i), i, True) for i in range(200)]
+    rows = pa.RecordBatch.from_pylist([dict(zip(["user", "t_us", "activity", "arrived_us", "arrival_id", "new"], ("u", *a))) for a in arrivals])
+    limits = (m(10), m(10), m(1), m(1))
+    found = list(activity_sessions._result_rows(-math.inf, math.inf, limits)(iter([rows.slice(0, 90), rows.slice(90)])))
+    want = [len(r[-1]) for r in session_results(arrivals, -math.inf, math.inf, *limits)]
+    assert [len(items) for batch in found for items in batch.column("items").to_pylist()] == want
+    assert max(len(batch.column("items").flatten()) for batch in found) < 500 + 200
+
+
 def test_a_long_unbroken_session_costs_no_more_per_row():
     n = 100_000
     out = assign([m(i) for i in range(n)], [None, *(m(i) for i in range(n - 1))], m(10), m(5))
