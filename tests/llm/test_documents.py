@@ -90,6 +90,22 @@ def test_a_common_passage_joins_no_unrelated_crowds(spark, monkeypatch):
     assert len({r["component_id"] for r in found}) == len(texts)
 
 
+def test_sets_with_enough_shingles_of_their_own_are_not_compared(spark, monkeypatch):
+    compared, compare = [], ngram_join._compare_blocks
+
+    def watched(crowded, *rest):
+        compared.extend(r[0] for r in crowded.select("node").collect())
+        return compare(crowded, *rest)
+
+    monkeypatch.setattr(ngram_join, "_compare_blocks", watched)
+    monkeypatch.setattr(ngram_join, "FREQUENT", 1000)  # as if the sampled documents did not show the passage
+    passage = " ".join(prose(101, 300))
+    texts = [" ".join(prose(i, 150)) + " " + passage for i in range(20)]
+    found = ngram_join.link_documents(documents(spark, texts)).collect()
+    assert not compared
+    assert len({r["component_id"] for r in found}) == len(texts)
+
+
 def test_links_of_an_empty_table(spark):
     assert ngram_join.link_documents(documents(spark, ["x"]).limit(0)).collect() == []
 
