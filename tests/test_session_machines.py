@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from eventflow.operators.session_state import assign, sessions_in_order
 from eventflow.plans import activity
-from eventflow.streaming import activity_sessions
+from eventflow.streaming import activity_sessions, vehicle_sessions
 from eventflow.streaming.activity_sessions import session_results
 from tests.pieces import deal
 
@@ -94,3 +94,22 @@ def test_sessions_longer_than_a_batch_and_times_of_the_last_year_stay_exact(spar
     assert sorted(map(tuple, got), key=str) == sorted(
         [("a", 0, m(59))] * 50 + [("c", last, last + m(10)), ("b", 0, m(10)), ("b", m(30), m(40))], key=str
     )
+
+
+def test_stay_times_take_the_sizes_of_sessions_from_their_events(spark):
+    # made-up events: booth, plate, side, message id, minute
+    events = [
+        ("b", "P", "entry", 1, 0), ("b", "P", "entry", 1, 0), ("b", "P", "exit", 1, 5), ("b", "P", "exit", 2, 9),
+        ("b", "P", "entry", 3, 60), ("b", "", "entry", 4, 0), ("c", "P", "exit", 5, 0),
+        ("b", None, "entry", 6, 0), ("b", None, "exit", 7, 1), ("b", None, "entry", 8, 60), (None, "P", "entry", 9, 0),
+    ]
+    rows = [(booth, plate, side, i, m(at), m(at), m(at - 1), m(at)) for booth, plate, side, i, at in events]
+    rows.append(("d", "LATE", "entry", 10, m(90), m(0), m(89), m(0)))  # its gap has run out
+    members = vehicle_sessions._sessions(spark.createDataFrame(rows, vehicle_sessions.HELD), vehicle_sessions.GAP)
+    found = vehicle_sessions._outputs(members)
+    times = [(r["toll_booth_id"], r["license_plate"], r["duration_seconds"]) for r in found["times"].collect()]
+    assert sorted(times) == [("b", "P", 300)] * 2 + [("b", "P", 540)] * 2
+    missing = {(r["toll_booth_id"], r["created_at"].hour): r["count"] for r in found["missing"].collect()}
+    assert missing == {("b", 0): 1, ("b", 1): 2, (None, 0): 1}
+    plan = found["times"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
