@@ -113,3 +113,5 @@ def test_stay_times_take_the_sizes_of_sessions_from_their_events(spark):
     assert missing == {("b", 0): 1, ("b", 1): 2, (None, 0): 1}
     plan = found["times"]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1 and "Aggregate" not in plan
+    plan = found["missing"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1  # only the one per booth and window
